@@ -62,6 +62,14 @@ MISSING_FEATURE = -1.0
 
 ARMS = {0: "control", 1: "treated"}
 
+# Training rows per partition.  Fits of small arms then run as single tasks
+# per tree level instead of paying scheduling costs for near-empty tasks.
+ROWS_PER_PARTITION = 500_000
+
+# Below this many training rows boosting keeps its lineage without periodic
+# checkpoints; larger fits checkpoint every 10 trees.
+CHECKPOINT_MIN_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -144,11 +152,23 @@ def stratified_folds(df: DataFrame, strata: list[str], k: int, seed: int = SEED,
 
 # --- fitting --------------------------------------------------------------------
 
-def classifier(candidate: Candidate | dict, seed: int = SEED) -> GBTClassifier:
+def classifier(candidate: Candidate | dict, seed: int = SEED,
+               rows: int | None = None) -> GBTClassifier:
     c = candidate if isinstance(candidate, Candidate) else Candidate(**candidate)
+    interval = 10 if rows is None or rows >= CHECKPOINT_MIN_ROWS else -1
     return GBTClassifier(featuresCol="features", labelCol="retained", weightCol="weight",
                          maxDepth=c.max_depth, stepSize=c.step_size, maxIter=c.n_trees,
-                         minInstancesPerNode=int(c.regularization), seed=seed)
+                         minInstancesPerNode=int(c.regularization), seed=seed,
+                         checkpointInterval=interval)
+
+
+def sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Cache training rows in partitions sized to their row count."""
+    n = rows.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    cached = rows.repartition(parts).cache()
+    cached.count()
+    return cached, n
 
 
 def _require_both_classes(rows: DataFrame, what: str) -> None:
@@ -172,9 +192,10 @@ class ArmTuning:
     cv_auc: float
 
 
-def _fold_auc(rows: DataFrame, candidate: Candidate, fold: int, seed: int) -> float:
+def _fold_auc(rows: DataFrame, candidate: Candidate, fold: int, seed: int,
+              n_rows: int | None = None) -> float:
     """Fit on every other fold, return ROC-AUC of predicted retention on `fold`."""
-    model = classifier(candidate, seed).fit(rows.where(F.col("fold") != fold))
+    model = classifier(candidate, seed, n_rows).fit(rows.where(F.col("fold") != fold))
     held = model.transform(rows.where(F.col("fold") == fold))
     evaluator = BinaryClassificationEvaluator(labelCol="retained", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
@@ -193,9 +214,11 @@ def tune_both_arms(weighted: DataFrame, candidates: list[Candidate], parallelism
     """
     folds = stratified_folds(weighted.select("member_id", "outreach", "retained"),
                              ["outreach", "retained"], TUNING_FOLDS, seed)
-    rows = model_input(weighted.join(folds.select("member_id", "fold"), "member_id")).cache()
+    rows = model_input(weighted.join(folds.select("member_id", "fold"), "member_id"))
+    sized_arms = {arm: sized(rows.where(F.col("outreach") == arm)) for arm in ARMS}
+    by_arm = {arm: df for arm, (df, _) in sized_arms.items()}
+    sizes = {arm: n for arm, (_, n) in sized_arms.items()}
     try:
-        by_arm = {arm: rows.where(F.col("outreach") == arm).cache() for arm in ARMS}
         for arm, arm_rows in by_arm.items():
             _require_both_classes(arm_rows, f"the {ARMS[arm]} arm")
             for f in range(TUNING_FOLDS):
@@ -207,7 +230,7 @@ def tune_both_arms(weighted: DataFrame, candidates: list[Candidate], parallelism
 
         def run(task):
             arm, i, f = task
-            auc = _fold_auc(by_arm[arm], candidates[i], f, seed)
+            auc = _fold_auc(by_arm[arm], candidates[i], f, seed, sizes[arm])
             if progress is not None:
                 progress.record(arm, i, f, auc)
             return task, auc
@@ -221,24 +244,27 @@ def tune_both_arms(weighted: DataFrame, candidates: list[Candidate], parallelism
                      for i in range(len(candidates))]
             best = max(range(len(means)), key=lambda i: (means[i], -i))
             result[arm] = ArmTuning(ARMS[arm], candidates[best], means[best])
-        for arm_rows in by_arm.values():
-            arm_rows.unpersist()
         return result
     finally:
-        rows.unpersist()
+        for arm_rows in by_arm.values():
+            arm_rows.unpersist()
 
 
 def fit_arm(rows: DataFrame, candidate: Candidate, what: str,
             seed: int = SEED) -> GBTClassificationModel:
     _require_both_classes(rows, what)
-    return classifier(candidate, seed).fit(rows)
+    cached, n = sized(rows)
+    try:
+        return classifier(candidate, seed, n).fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def oof_uplift(weighted: DataFrame, control: Candidate, treated: Candidate,
                seed: int = SEED, k: int = OOF_FOLDS) -> DataFrame:
     """Out-of-fold stay probabilities and uplift for every labelled member."""
     folds = stratified_folds(weighted.select("member_id", "outreach"), ["outreach"], k, seed)
-    rows = model_input(weighted.join(folds.select("member_id", "fold"), "member_id")).cache()
+    rows, _ = sized(model_input(weighted.join(folds.select("member_id", "fold"), "member_id")))
     try:
         def one_fold(i: int) -> DataFrame:
             train = rows.where(F.col("fold") != i)

@@ -27,7 +27,7 @@ def _value(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return dt.datetime.combine(v, dt.time()).isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_value(x) for x in v)
     return v
