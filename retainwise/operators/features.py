@@ -127,10 +127,9 @@ def title_correlation_sums(population: DataFrame, crosstab: DataFrame) -> DataFr
     viewing members are needed; `n` and `Sy` come from the whole population.
     The numerator and both variance factors are exact integers.
     """
-    totals = population.agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("n"),
-                            F.sum("y").cast("decimal(38,0)").alias("sy"))
-    n = totals.select("n").scalar()
-    sy = totals.select("sy").scalar()
+    totals = population.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
+    n = F.lit(int(totals["n"] or 0)).cast("decimal(38,0)")
+    sy = F.lit(int(totals["sy"] or 0)).cast("decimal(38,0)")
     per_title = (crosstab.join(population, "member_id")
                  .groupBy("title")
                  .agg(F.sum("visits").cast("decimal(38,0)").alias("sx"),
@@ -169,15 +168,29 @@ def learn_risk_titles(members: DataFrame, web_visits: DataFrame) -> DataFrame:
         title_correlation_sums(label_population(members), title_crosstab(web_visits)))
 
 
+# Largest learned title list that is broadcast to every task; a longer list
+# is joined by shuffling on the title.
+MAX_BROADCAST_TITLES = 200_000
+
+
+def materialised_titles(risk_titles: DataFrame) -> tuple[DataFrame, int]:
+    """Write the learned titles once (they are reused by every join) and count them."""
+    stored = risk_titles.select("title").distinct().checkpoint(eager=True)
+    return stored, stored.count()
+
+
 def flag_visits(web_visits: DataFrame, risk_titles: DataFrame) -> DataFrame:
     """Add `is_risk` (exact title membership) and its complement `is_health`.
 
-    A null title, or any title not in the list, is a health view.  The join
-    is an equi-join on the title; the adaptive planner broadcasts the title
-    list when its measured size is small.
+    A null title, or any title not in the list, is a health view.  The title
+    list is materialised and counted; up to MAX_BROADCAST_TITLES it is
+    broadcast, so the page views are never shuffled by title (a single title
+    may carry a third of all views).
     """
-    flags = risk_titles.select(F.col("title").alias("_risk_title")).distinct() \
-        .withColumn("_flag", F.lit(1))
+    titles, count = materialised_titles(risk_titles)
+    flags = titles.select(F.col("title").alias("_risk_title")).withColumn("_flag", F.lit(1))
+    if count <= MAX_BROADCAST_TITLES:
+        flags = F.broadcast(flags)
     flagged = web_visits.join(flags, web_visits["title"] == flags["_risk_title"], "left")
     is_risk = F.coalesce(F.col("_flag"), F.lit(0))
     return (flagged.withColumn("is_risk", is_risk)

@@ -102,7 +102,7 @@ def prefix_arm_counts(ranked: DataFrame, fractions: Sequence[float], rank_col: s
     """
     spark = ranked.sparkSession
     fractions = sorted(set(float(f) for f in fractions))
-    total = ranked.select(F.count(F.lit(1))).scalar()
+    total = F.lit(ranked.count())  # one scalar, reused by every band
     band = None
     for i, fr in enumerate(fractions):
         cond = F.col(rank_col) <= prefix_size(total, fr)
