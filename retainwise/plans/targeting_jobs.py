@@ -335,8 +335,12 @@ GROUP BY cells.actual, cells.predicted
 
 
 def _report_sql(pred_sql: str) -> str:
+    return f"WITH {_report_ctes(pred_sql)}"
+
+
+def _report_ctes(pred_sql: str) -> str:
     return f"""
-WITH p AS ({pred_sql}),
+p AS ({pred_sql}),
 c AS (SELECT count(*) FILTER (WHERE churn = 1 AND predicted = 1) AS tp,
              count(*) FILTER (WHERE churn = 0 AND predicted = 1) AS fp,
              count(*) FILTER (WHERE churn = 1 AND predicted = 0) AS fn,
@@ -363,3 +367,39 @@ UNION ALL SELECT 'weighted avg',
   CASE WHEN total > 0 THEN (cr * (tp + fn) + nr * (tn + fp)) / total ELSE 0 END,
   CASE WHEN total > 0 THEN (cf * (tp + fn) + nf * (tn + fp)) / total ELSE 0 END, total FROM f
 """
+
+
+def _metric_rows_sql(pred_sql: str) -> str:
+    return f"""
+(WITH {_report_ctes(pred_sql)},
+p2 AS ({pred_sql}),
+s AS (SELECT prob_churn AS s, count(*) FILTER (WHERE churn = 1) AS pos,
+             count(*) FILTER (WHERE churn = 0) AS neg FROM p2 GROUP BY prob_churn),
+pairs AS (SELECT sum(a.pos * b.neg * CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0 END) AS w
+          FROM s a, s b),
+auc AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                    THEN CAST((SELECT w FROM pairs) AS DOUBLE) / (sum(pos) * sum(neg)) END AS v FROM s)
+SELECT 'roc_auc' AS metric, (SELECT v FROM auc) AS value
+UNION ALL SELECT 'accuracy', CASE WHEN total > 0 THEN (tp + tn) / CAST(total AS DOUBLE) ELSE 0 END FROM f
+UNION ALL SELECT 'churn_precision', cp FROM f UNION ALL SELECT 'churn_recall', cr FROM f
+UNION ALL SELECT 'churn_f1', cf FROM f UNION ALL SELECT 'no_churn_precision', np FROM f
+UNION ALL SELECT 'no_churn_recall', nr FROM f UNION ALL SELECT 'no_churn_f1', nf FROM f
+UNION ALL SELECT 'macro_precision', (cp + np) / 2 FROM f UNION ALL SELECT 'macro_recall', (cr + nr) / 2 FROM f
+UNION ALL SELECT 'macro_f1', (cf + nf) / 2 FROM f
+UNION ALL SELECT 'weighted_precision', CASE WHEN total > 0 THEN (cp * (tp + fn) + np * (tn + fp)) / total ELSE 0 END FROM f
+UNION ALL SELECT 'weighted_recall', CASE WHEN total > 0 THEN (cr * (tp + fn) + nr * (tn + fp)) / total ELSE 0 END FROM f
+UNION ALL SELECT 'weighted_f1', CASE WHEN total > 0 THEN (cf * (tp + fn) + nf * (tn + fp)) / total ELSE 0 END FROM f)
+"""
+
+
+_BASELINE_PREDICTION_SQL = """
+SELECT member_id, churn, CAST((member_id * 29) % 61 AS DOUBLE) / 61 AS prob_churn,
+       CASE WHEN CAST((member_id * 29) % 61 AS DOUBLE) / 61 > 0.5 THEN 1 ELSE 0 END AS predicted
+FROM members WHERE split = 'test' AND churn IS NOT NULL
+"""
+
+BASELINE_COMPARISON_SQL = f"""
+SELECT m.metric, m.value AS model, b.value AS baseline, m.value - b.value AS difference
+FROM {_metric_rows_sql(FACTUAL_PREDICTION_SQL)} m
+LEFT JOIN {_metric_rows_sql(_BASELINE_PREDICTION_SQL)} b ON m.metric = b.metric
+"""

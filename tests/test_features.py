@@ -29,3 +29,13 @@ def test_matches_sql(spark, data_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_wide_crosstab_matches_long(spark, data_dir):
+    wide = fj.title_crosstab_wide(spark, data_dir)
+    long = fj.title_crosstab(spark, data_dir)
+    cols = [c for c in wide.columns if c != "member_id"]
+    assert set(cols) == {r.title for r in long.select("title").distinct().collect()}
+    total_wide = wide.select(sum(wide[f"`{c}`"] for c in cols).alias("t")).groupBy().sum("t").first()[0]
+    assert total_wide == long.groupBy().sum("visits").first()[0]
+    assert wide.count() == long.select("member_id").distinct().count()

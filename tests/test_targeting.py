@@ -21,6 +21,7 @@ CASES = [
     (tj.roc_auc, tj.ROC_AUC_SQL),
     (tj.confusion_counts, tj.CONFUSION_COUNTS_SQL),
     (tj.classification_report, tj.CLASSIFICATION_REPORT_SQL),
+    (tj.baseline_comparison, tj.BASELINE_COMPARISON_SQL),
 ]
 
 
