@@ -108,11 +108,14 @@ def title_crosstab_wide(web_visits: DataFrame, titles: list[str]) -> DataFrame:
     """Dense member by title matrix, one column per title in `titles`, zeros filled.
 
     The title list is explicit so that the width of the result is known and
-    bounded before the pivot runs.
+    bounded before the pivot runs.  Titles that differ only in case are
+    distinct columns, so columns are renamed by position, never looked up by
+    name (Spark resolves names without regard to case by default).
     """
     long = title_crosstab(web_visits)
     wide = long.groupBy("member_id").pivot("title", titles).agg(F.sum("visits"))
-    return wide.fillna(0, subset=[c for c in wide.columns if c != "member_id"])
+    positional = ["member_id", *[f"_title_{i}" for i in range(len(titles))]]
+    return wide.toDF(*positional).fillna(0).toDF("member_id", *titles)
 
 
 def label_population(members: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
 
 
 def test_wide_crosstab_matches_long(spark, data_dir):
-    wide = fj.title_crosstab_wide(spark, data_dir)
-    long = fj.title_crosstab(spark, data_dir)
+    wide = fj.title_crosstab_wide(spark, data_dir).toPandas()
+    long = fj.title_crosstab(spark, data_dir).toPandas()
     cols = [c for c in wide.columns if c != "member_id"]
-    assert set(cols) == {r.title for r in long.select("title").distinct().collect()}
-    total_wide = wide.select(sum(wide[f"`{c}`"] for c in cols).alias("t")).groupBy().sum("t").first()[0]
-    assert total_wide == long.groupBy().sum("visits").first()[0]
-    assert wide.count() == long.select("member_id").distinct().count()
+    assert sorted(cols) == sorted(long.title.unique())
+    dense = long.pivot(index="member_id", columns="title", values="visits").fillna(0)
+    got = wide.set_index("member_id")[cols].sort_index()
+    assert (got.values == dense.loc[got.index, cols].values).all()
+    assert len(got) == long.member_id.nunique()
