@@ -24,7 +24,7 @@ def stand_in_stay_treated(member_id: Column | str = "member_id") -> Column:
 
 
 def baseline_churn_score(member_id: Column | str = "member_id") -> Column:
-    """A random-like reference score from the key: ((id*29) mod 61) / 61."""
+    """A random-like comparison score from the key: ((id*29) mod 61) / 61."""
     key = F.col(member_id) if isinstance(member_id, str) else member_id
     return ((key.cast("bigint") * 29) % 61).cast("double") / 61.0
 
