@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retainwise.operators import features as feat
 from retainwise.operators import quality
+from retainwise.plans.feature_jobs import MEMBER_FEATURES_TRAIN_SQL, member_features_train
 from retainwise.session import prepare
 from retainwise.sources import tables
 
@@ -93,6 +94,16 @@ def risk_title_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("corr_test") > 0, F.lit(False)).alias("risk_test"))
 
 
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance of the seven features between contacted and uncontacted train members.
+
+    Outreach should not depend on behaviour; a large standardized difference
+    flags a feature whose arms differ before any effect of contact.
+    """
+    prepare(spark)
+    return quality.covariate_balance(member_features_train(spark, data_dir), feat.FEATURE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect).
 
@@ -192,3 +203,26 @@ SELECT coalesce(a.title, b.title) AS title, a.corr AS corr_train, b.corr AS corr
   coalesce(a.corr > 0, false) AS risk_train, coalesce(b.corr > 0, false) AS risk_test
 FROM {_split_corr_sql('train')} a FULL OUTER JOIN {_split_corr_sql('test')} b ON a.title = b.title
 """
+
+
+def _balance_sql() -> str:
+    parts = []
+    for c in feat.FEATURE_COLUMNS:
+        parts.append(f"""
+SELECT '{c}' AS feature,
+  avg(CASE WHEN outreach = 1 THEN CAST({c} AS DOUBLE) END) AS treated_mean,
+  avg(CASE WHEN outreach = 0 THEN CAST({c} AS DOUBLE) END) AS control_mean,
+  stddev_samp(CASE WHEN outreach = 1 THEN CAST({c} AS DOUBLE) END) AS treated_sd,
+  stddev_samp(CASE WHEN outreach = 0 THEN CAST({c} AS DOUBLE) END) AS control_sd
+FROM f""")
+    return f"""
+WITH f AS ({MEMBER_FEATURES_TRAIN_SQL}),
+s AS ({" UNION ALL ".join(parts)})
+SELECT *, CASE WHEN sqrt((treated_sd * treated_sd + control_sd * control_sd) / 2) > 0
+               THEN (treated_mean - control_mean) / sqrt((treated_sd * treated_sd + control_sd * control_sd) / 2)
+          END AS std_mean_diff
+FROM s
+"""
+
+
+COVARIATE_BALANCE_SQL = _balance_sql()

@@ -18,6 +18,7 @@ CASES = [
     (qj.label_balance, qj.LABEL_BALANCE_SQL),
     (qj.late_arrival_report, qj.LATE_ARRIVAL_REPORT_SQL),
     (qj.risk_title_stability, qj.RISK_TITLE_STABILITY_SQL),
+    (qj.covariate_balance, qj.COVARIATE_BALANCE_SQL),
 ]
 
 
