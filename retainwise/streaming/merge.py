@@ -53,7 +53,9 @@ class DailyFeatureMerge:
         contributions = state_aggregation(rows, extra_keys=["day"]).checkpoint(eager=True)
         if contributions.isEmpty():
             return
-        (contributions.write.mode("overwrite").partitionBy("day")
+        # rebalance: about one file per day, with an oversized day split by
+        # adaptive execution instead of landing in one task
+        (contributions.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
          .option("partitionOverwriteMode", "dynamic").parquet(self.contributions_dir))
         last_day = contributions.agg(F.max("day")).first()[0]
         changed = contributions.select("member_id").distinct()
