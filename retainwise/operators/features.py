@@ -266,3 +266,21 @@ def align_to(table: DataFrame, feature_columns: list[str]) -> DataFrame:
         if name in table.columns:
             cols.append(F.col(name))
     return table.select(*cols)
+
+
+def build_features(members: DataFrame, app_usage: DataFrame, web_visits: DataFrame,
+                   claims: DataFrame, risk_titles: DataFrame | list[str] | None = None,
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Feature table and the risk titles it used.
+
+    With no titles given, they are learned from these members (which then
+    need the `churn` label); a given list, even an empty one, is applied as is.
+    """
+    spark = members.sparkSession
+    if risk_titles is None:
+        titles = learn_risk_titles(members, web_visits)
+    elif isinstance(risk_titles, DataFrame):
+        titles = risk_titles.select("title")
+    else:
+        titles = spark.createDataFrame([(t,) for t in risk_titles], "title string")
+    return feature_table(members, app_usage, claims, web_visits, titles, as_of), titles
