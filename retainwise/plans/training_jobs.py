@@ -83,9 +83,9 @@ def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.member_features_test(spark, data_dir)
 
 
-def learned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_scores(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Test members scored by both final models, with outreach and label."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, grid)
     scored = tl.score_pair(run.model("control"), run.model("treated"),
                            _test_features(spark, data_dir))
     return scored
@@ -133,25 +133,25 @@ def weighted_retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_id", "outreach", "retained", "weight", "p_stay")
 
 
-def tuned_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_params(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Per arm, the best grid settings by mean 3-fold cross-validated AUC."""
-    return train(spark, data_dir).table("tuned_params")
+    return train(spark, data_dir, grid).table("tuned_params")
 
 
-def oof_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_uplift(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Out-of-fold stay probabilities and uplift for every labelled train member."""
-    return train(spark, data_dir).table("oof_uplift") \
+    return train(spark, data_dir, grid).table("oof_uplift") \
         .select("member_id", "fold", "p_stay_control", "p_stay_treated", "uplift_score")
 
 
-def learned_outreach_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_outreach_fraction(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The outreach fraction chosen on the out-of-fold net-saved curve."""
-    return train(spark, data_dir).table("cutoff")
+    return train(spark, data_dir, grid).table("cutoff")
 
 
-def final_model_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_pair(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The refitted control and treated models with the chosen fraction."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, grid)
     params = run.table("tuned_params")
     cutoff = run.table("cutoff")
     rows = []
@@ -165,36 +165,36 @@ def final_model_pair(spark: SparkSession, data_dir: str) -> DataFrame:
                     cutoff.select("fraction").scalar().alias("outreach_fraction")))
 
 
-def t_learner_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def t_learner_scores(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Both models' stay probabilities and uplift for every test member."""
-    return learned_scores(spark, data_dir).select(
+    return learned_scores(spark, data_dir, grid).select(
         "member_id", "outreach", "p_stay_control", "p_stay_treated", "uplift_score",
         "prob_churn_if_ignored", "prob_churn_if_treated")
 
 
-def _learned_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learned_scores(spark, data_dir).withColumnRenamed("churn", "actual_churn")
+def _learned_scored(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    return learned_scores(spark, data_dir, grid).withColumnRenamed("churn", "actual_churn")
 
 
-def learned_persuadables(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_persuadables(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The 15 test members with the highest learned uplift."""
-    return persuadables_of(_learned_scored(spark, data_dir)).select(*PERSUADABLE_COLUMNS)
+    return persuadables_of(_learned_scored(spark, data_dir, grid)).select(*PERSUADABLE_COLUMNS)
 
 
-def learned_sleeping_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_sleeping_dogs(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The 15 test members with the lowest learned uplift, with their global rank."""
-    return sleeping_dogs_of(_learned_scored(spark, data_dir)).select(*PERSUADABLE_COLUMNS)
+    return sleeping_dogs_of(_learned_scored(spark, data_dir, grid)).select(*PERSUADABLE_COLUMNS)
 
 
-def learned_lift_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_lift_by_fraction(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Observed lift among top fractions of labelled test members by learned uplift."""
-    return lift_table_of(_learned_scored(spark, data_dir))
+    return lift_table_of(_learned_scored(spark, data_dir, grid))
 
 
-def outreach_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def outreach_list_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Train, score test members, cut at the learned fraction, write the list as CSV."""
-    run = train(spark, data_dir)
-    scored = _learned_scored(spark, data_dir)
+    run = train(spark, data_dir, grid)
+    scored = _learned_scored(spark, data_dir, grid)
     fraction = run.table("cutoff").select("fraction").scalar()
     ranked = ranking.global_rank(scored.select("member_id", "uplift_score"),
                                  ranking.uplift_order())
@@ -203,9 +203,9 @@ def outreach_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ranked_csv(listed, export_location(spark, data_dir, "learned_outreach_list"))
 
 
-def uplift_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def uplift_training_run(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The whole training job; one summary row per arm."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, grid)
     titles = feature_jobs.train_risk_titles(spark, data_dir)
     oof = run.table("oof_uplift")
     cutoff = run.table("cutoff")
@@ -218,12 +218,12 @@ def uplift_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(run.folder).alias("run_folder"))
 
 
-def holdout_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Evaluate the pair on test members: metrics beside the baseline, lift and extremes.
 
     One long table: section, name, and up to three values.
     """
-    scored = _learned_scored(spark, data_dir)
+    scored = _learned_scored(spark, data_dir, grid)
     pred = metrics.factual_prediction(scored.withColumnRenamed("actual_churn", "churn"))
     comparison = comparison_of(pred).select(
         F.lit("metrics").alias("section"), F.col("metric").alias("name"),
