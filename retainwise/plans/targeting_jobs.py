@@ -124,10 +124,14 @@ def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach_list_of(_scored(spark, data_dir), cutoff.select("fraction").scalar())
 
 
+# Bump when the layout of export folders changes.
+EXPORT_LAYOUT = "v2"
+
+
 def export_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable output folder per input folder, so a new export replaces the last."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/retainwise/exports/{name}-{digest}"
+    return f"{shared_dir(spark)}/retainwise/exports/{EXPORT_LAYOUT}/{name}-{digest}"
 
 
 def outreach_list_export(spark: SparkSession, data_dir: str) -> DataFrame:

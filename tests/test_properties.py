@@ -51,3 +51,17 @@ def test_rank_plan_has_no_row_number_window(spark, data_dir):
     plan = _plan(tj.uplift_rank(spark, data_dir))
     assert "row_number" not in plan
     assert "EvalPython" not in plan
+
+
+def test_export_never_replaces_a_foreign_folder(spark, data_dir):
+    import tempfile
+
+    import pytest
+
+    from retainwise.sources.export import write_ranked_csv
+    foreign = tempfile.mkdtemp(prefix="not-an-export-")
+    open(os.path.join(foreign, "keep.txt"), "w").write("made up for the test")
+    listed = tj.outreach_list(spark, data_dir)
+    with pytest.raises(FileExistsError):
+        write_ranked_csv(listed, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
