@@ -161,6 +161,30 @@ def net_saved_curve(ranked: DataFrame, fractions: Sequence[float] = CURVE_FRACTI
                     (lift * F.col("n").cast("double")).alias("members_saved")))
 
 
+def qini_curve(ranked: DataFrame, fractions: Sequence[float] = CURVE_FRACTIONS,
+               rank_col: str = "rank") -> DataFrame:
+    """Qini curve: extra members retained among the contacted part of each top fraction.
+
+    incremental_retained = treated_n * (control churn rate - treated churn rate),
+    the contacted members' retention beyond what the uncontacted rate implies;
+    null while an arm is empty.  random_incremental is the same quantity for
+    the whole population scaled by the fraction: what targeting at random
+    would give.
+    """
+    frs = sorted(set(float(f) for f in fractions) | {1.0})
+    counts = prefix_arm_counts(ranked, frs, rank_col)
+    both = (F.col("treated_n") > 0) & (F.col("control_n") > 0)
+    lift = (churn_rate(F.col("control_churners"), F.col("control_n"))
+            - churn_rate(F.col("treated_churners"), F.col("treated_n")))
+    incremental = F.when(both, lift * F.col("treated_n").cast("double"))
+    curve = counts.select("fraction", "n", "treated_n", "control_n",
+                          incremental.alias("incremental_retained"))
+    whole = curve.where(F.col("fraction") == 1.0).select("incremental_retained").scalar()
+    keep = [float(f) for f in fractions]
+    return (curve.where(F.col("fraction").isin(keep))
+            .withColumn("random_incremental", whole * F.col("fraction")))
+
+
 def optimal_cutoff(curve: DataFrame, fallback: float = FALLBACK_FRACTION) -> DataFrame:
     """The curve point saving the most members (smallest fraction on ties).
 

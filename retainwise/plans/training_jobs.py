@@ -191,6 +191,15 @@ def learned_lift_by_fraction(spark: SparkSession, data_dir: str, grid: dict | No
     return lift_table_of(_learned_scored(spark, data_dir, grid))
 
 
+def qini_curve(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """Qini curve of learned uplift on labelled test members, beside random targeting."""
+    scored = _learned_scored(spark, data_dir, grid)
+    labelled = (scored.where(F.col("actual_churn").isNotNull())
+                .select("member_id", "uplift_score", "outreach",
+                        F.col("actual_churn").alias("churn")))
+    return ranking.qini_curve(ranking.global_rank(labelled, ranking.uplift_order()))
+
+
 def outreach_list_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Train, score test members, cut at the learned fraction, write the list as CSV."""
     run = train(spark, data_dir, grid)

@@ -80,3 +80,30 @@ def test_streaming_scores_match_batch_scoring(spark, data_dir, run):
     common = set(streamed) & set(batch)
     assert len(common) > 0.9 * len(batch)
     assert all(abs(streamed[m] - batch[m]) < 1e-9 for m in common)
+
+
+def test_qini_curve_matches_brute_force(spark, data_dir, run):
+    scores = trj.t_learner_scores(spark, data_dir, SMALL_GRID).toPandas()
+    labels = tj.scored_members(spark, data_dir).select("member_id", "actual_churn").toPandas()
+    df = scores.merge(labels, on="member_id")
+    df = df[df.actual_churn.notna()].sort_values(["uplift_score", "member_id"], ascending=[False, True])
+    n_all = len(df)
+
+    def incremental(top):
+        t, c = top[top.outreach == 1], top[top.outreach == 0]
+        if len(t) == 0 or len(c) == 0:
+            return None
+        return len(t) * (c.actual_churn.mean() - t.actual_churn.mean())
+
+    whole = incremental(df)
+    rows = {round(r.fraction, 2): r for r in trj.qini_curve(spark, data_dir, SMALL_GRID).collect()}
+    assert len(rows) == 20
+    for k in range(5, 101, 5):
+        r = rows[round(k / 100, 2)]
+        top = df.iloc[: math.floor(n_all * (k / 100))]
+        assert r.n == len(top)
+        want = incremental(top)
+        assert (r.incremental_retained is None) == (want is None)
+        if want is not None:
+            assert r.incremental_retained == pytest.approx(want)
+        assert r.random_incremental == pytest.approx(whole * k / 100)
