@@ -112,3 +112,21 @@ def test_daily_merge_in_order_equals_batch_and_rerun_is_noop(spark, small_dir):
     assert normalise(got) == normalise(want)
     last_seen = {r.member_id: r.updated_on for r in merge.table().collect()}
     assert any(v is None for v in last_seen.values()) or len(last_seen) == members.count()
+
+
+def test_compacted_feature_stream_equals_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    sources = {}
+    for table in ("app_usage", "claims", "web_visits"):
+        out = os.path.join(work, "src", table)
+        _split_by_arrival_day(spark, small_dir, table, out)
+        sources[table] = activity.log_stream(spark, out, table, files_per_batch=40)
+    stream = activity.MemberFeatureStream(
+        spark, tables.members(spark, small_dir), fj.train_risk_titles(spark, small_dir),
+        os.path.join(work, "job"), compact_every=1)
+    stream.run(sources["app_usage"], sources["claims"], sources["web_visits"])
+    snapshots = os.path.join(work, "job", "state_snapshots")
+    assert os.path.isdir(snapshots) and len(os.listdir(snapshots)) > 1
+    got = stream.table().toPandas()
+    want = _batch_features(spark, small_dir).toPandas()
+    assert normalise(got) == normalise(want)
