@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from retainwise.operators import features as feat
 from retainwise.operators import quality
-from retainwise.plans.feature_jobs import MEMBER_FEATURES_TRAIN_SQL, member_features_train
+from retainwise.plans.feature_jobs import (MEMBER_FEATURES_TEST_SQL, MEMBER_FEATURES_TRAIN_SQL,
+                                           member_features_test, member_features_train)
 from retainwise.session import prepare
 from retainwise.sources import tables
 
@@ -104,6 +105,18 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.covariate_balance(member_features_train(spark, data_dir), feat.FEATURE_COLUMNS)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the seven features of test members differ from those of train members.
+
+    Models trained on train members score test members; a feature whose
+    distribution moved (large standardized difference, different missing
+    share) deserves a look before the scores are trusted.
+    """
+    prepare(spark)
+    return quality.feature_drift(member_features_train(spark, data_dir),
+                                 member_features_test(spark, data_dir), feat.FEATURE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect).
 
@@ -226,3 +239,27 @@ FROM s
 
 
 COVARIATE_BALANCE_SQL = _balance_sql()
+
+
+def _drift_sql() -> str:
+    parts = []
+    for c in feat.FEATURE_COLUMNS:
+        stats = []
+        for name, src in (("train", "a"), ("test", "b")):
+            stats.append(f"""(SELECT avg(CAST({c} AS DOUBLE)) FROM {src}) AS {name}_mean,
+  (SELECT stddev_samp(CAST({c} AS DOUBLE)) FROM {src}) AS {name}_sd,
+  (SELECT count(*) FILTER (WHERE {c} IS NULL) / CAST(count(*) AS DOUBLE) FROM {src}) AS {name}_missing_share""")
+        parts.append(f"SELECT '{c}' AS feature, {', '.join(stats)}")
+    return f"""
+WITH a AS ({MEMBER_FEATURES_TRAIN_SQL}), b AS ({MEMBER_FEATURES_TEST_SQL}),
+s AS ({" UNION ALL ".join(parts)})
+SELECT feature, train_mean, test_mean, train_sd, test_sd,
+  CASE WHEN sqrt((train_sd * train_sd + test_sd * test_sd) / 2) > 0
+       THEN (train_mean - test_mean) / sqrt((train_sd * train_sd + test_sd * test_sd) / 2) END
+    AS std_mean_diff,
+  train_missing_share, test_missing_share
+FROM s
+"""
+
+
+FEATURE_DRIFT_REPORT_SQL = _drift_sql()

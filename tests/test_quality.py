@@ -19,6 +19,7 @@ CASES = [
     (qj.late_arrival_report, qj.LATE_ARRIVAL_REPORT_SQL),
     (qj.risk_title_stability, qj.RISK_TITLE_STABILITY_SQL),
     (qj.covariate_balance, qj.COVARIATE_BALANCE_SQL),
+    (qj.feature_drift_report, qj.FEATURE_DRIFT_REPORT_SQL),
 ]
 
 
