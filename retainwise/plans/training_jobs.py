@@ -200,6 +200,18 @@ def qini_curve(spark: SparkSession, data_dir: str, grid: dict | None = None) ->
     return ranking.qini_curve(ranking.global_rank(labelled, ranking.uplift_order()))
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str,
+                          grid: dict | None = None) -> DataFrame:
+    """Observed churn against mean factual churn probability per decile of labelled test members.
+
+    The arm models are trained with class weights, so their probabilities
+    rank members but are not calibrated; this shows by how much.
+    """
+    scored = _learned_scored(spark, data_dir, grid)
+    pred = metrics.factual_prediction(scored.withColumnRenamed("actual_churn", "churn"))
+    return metrics.calibration_bands(pred)
+
+
 def outreach_list_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Train, score test members, cut at the learned fraction, write the list as CSV."""
     run = train(spark, data_dir, grid)

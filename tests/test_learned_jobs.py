@@ -107,3 +107,22 @@ def test_qini_curve_matches_brute_force(spark, data_dir, run):
         if want is not None:
             assert r.incremental_retained == pytest.approx(want)
         assert r.random_incremental == pytest.approx(whole * k / 100)
+
+
+def test_calibration_deciles_match_brute_force(spark, data_dir, run):
+    scores = trj.t_learner_scores(spark, data_dir, SMALL_GRID).toPandas()
+    labels = tj.scored_members(spark, data_dir).select("member_id", "actual_churn").toPandas()
+    df = scores.merge(labels, on="member_id")
+    df = df[df.actual_churn.notna()].copy()
+    df["p"] = 1 - df.p_stay_control.where(df.outreach == 0, df.p_stay_treated)
+    df = df.sort_values(["p", "member_id"]).reset_index(drop=True)
+    n = len(df)
+    df["band"] = [(i * 10) // n + 1 for i in range(n)]
+    want = df.groupby("band").agg(members=("p", "size"), mean_predicted=("p", "mean"),
+                                  observed_rate=("actual_churn", "mean"))
+    got = {r.band: r for r in trj.calibration_by_decile(spark, data_dir, SMALL_GRID).collect()}
+    assert sorted(got) == list(range(1, 11))
+    for band, row in want.iterrows():
+        assert got[band].members == row.members
+        assert got[band].mean_predicted == pytest.approx(row.mean_predicted)
+        assert got[band].observed_rate == pytest.approx(row.observed_rate)
