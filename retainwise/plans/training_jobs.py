@@ -262,3 +262,25 @@ def holdout_evaluation_job(spark: SparkSession, data_dir: str, grid: dict | None
                         F.col("prob_churn_if_ignored").alias("baseline"),
                         F.col("prob_churn_if_treated").alias("difference")))
     return comparison.unionByName(lift).unionByName(extremes)
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL (DuckDB dialect), for the jobs that need no model.
+
+CLASS_WEIGHTS_SQL = """
+SELECT outreach, count(*) FILTER (WHERE churn = 1) AS churners,
+       count(*) FILTER (WHERE churn = 0) AS stayers,
+       CASE WHEN count(*) FILTER (WHERE churn = 0) > 0
+            THEN count(*) FILTER (WHERE churn = 1) / CAST(count(*) FILTER (WHERE churn = 0) AS DOUBLE)
+       END AS stayer_weight, 1.0::DOUBLE AS churner_weight
+FROM members WHERE split = 'train' AND churn IS NOT NULL GROUP BY outreach
+"""
+
+TRAINING_MATRIX_SQL = f"""
+SELECT member_id,
+       [CAST(total_sessions AS DOUBLE), CAST(days_since_last_session AS DOUBLE),
+        CAST(total_claims AS DOUBLE), CAST(unique_diagnoses AS DOUBLE), claims_per_day,
+        sessions_per_day, risk_ratio] AS features,
+       outreach, CAST(1 - churn AS INTEGER) AS retained
+FROM ({feature_jobs.MEMBER_FEATURES_TRAIN_SQL}) WHERE churn IS NOT NULL
+"""

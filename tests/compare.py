@@ -11,6 +11,8 @@ import pandas as pd
 
 
 def _value(v):
+    if isinstance(v, np.ma.MaskedArray):
+        return tuple(None if m else _value(x) for x, m in zip(v.data, np.ma.getmaskarray(v)))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (np.generic,)):

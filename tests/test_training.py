@@ -10,18 +10,19 @@ from compare import assert_same
 
 SMALL_GRID = {"max_depth": [2], "step_size": [0.1], "n_trees": [5], "regularization": [1.0, 5.0]}
 
-CLASS_WEIGHTS_SQL = """
-SELECT outreach, count(*) FILTER (WHERE churn = 1) AS churners,
-       count(*) FILTER (WHERE churn = 0) AS stayers,
-       CASE WHEN count(*) FILTER (WHERE churn = 0) > 0
-            THEN count(*) FILTER (WHERE churn = 1) / CAST(count(*) FILTER (WHERE churn = 0) AS DOUBLE)
-       END AS stayer_weight, 1.0::DOUBLE AS churner_weight
-FROM members WHERE split = 'train' AND churn IS NOT NULL GROUP BY outreach
-"""
+
 
 
 def test_class_weights(spark, data_dir, duck):
-    assert assert_same(trj.class_weights(spark, data_dir), duck, CLASS_WEIGHTS_SQL) == 2
+    assert assert_same(trj.class_weights(spark, data_dir), duck, trj.CLASS_WEIGHTS_SQL) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_training_matrix_matches_sql(spark, folder, request):
+    import os
+    from conftest import duck_for
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert assert_same(trj.training_matrix(spark, d), duck_for(d), trj.TRAINING_MATRIX_SQL) > 0
 
 
 @pytest.mark.parametrize("job,strata,k", [(trj.oof_folds, ["outreach"], 5),
