@@ -76,7 +76,8 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, small_dir):
 
     def run():
         stream = activity.log_stream(spark, landing, "app_usage", files_per_batch=3)
-        activity.run_to_end(activity.daily_member_events(stream), sink, ckpt)
+        activity.run_to_end(activity.daily_member_events(stream), sink, ckpt,
+                            keys=["day", "member_id"], compact_every=2)
 
     run()
     run()  # nothing new: must not double-count
@@ -87,6 +88,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, small_dir):
     want = activity.daily_active(activity.daily_member_events(app))
     assert normalise(got.toPandas()) == normalise(want.toPandas())
     assert len(os.listdir(sink)) > 2
+    assert os.path.isdir(sink + "_snapshots")
 
 
 def test_daily_merge_in_order_equals_batch_and_rerun_is_noop(spark, small_dir):
