@@ -1,0 +1 @@
+"""Column functions: floored elapsed days and key-derived stand-in scores."""

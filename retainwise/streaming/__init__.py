@@ -1,0 +1 @@
+"""Structured Streaming jobs and the daily feature merge."""
