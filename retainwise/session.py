@@ -25,7 +25,9 @@ def build_session(app_name: str = "retainwise", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = {**REQUIRED_CONF, "spark.ui.enabled": "false",
-            "spark.sql.execution.arrow.pyspark.enabled": "true"}
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
+            # checkpoints (ranks, folds, lineage cuts) are removed once unreferenced
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
