@@ -17,12 +17,10 @@ def test_class_weights(spark, data_dir, duck):
     assert assert_same(trj.class_weights(spark, data_dir), duck, trj.CLASS_WEIGHTS_SQL) == 2
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_training_matrix_matches_sql(spark, folder, request):
-    import os
-    from conftest import duck_for
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert assert_same(trj.training_matrix(spark, d), duck_for(d), trj.TRAINING_MATRIX_SQL) > 0
+@pytest.mark.parametrize("folder,con", [("data_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_training_matrix_matches_sql(spark, folder, con, request):
+    d, duck = request.getfixturevalue(folder), request.getfixturevalue(con)
+    assert assert_same(trj.training_matrix(spark, d), duck, trj.TRAINING_MATRIX_SQL) > 0
 
 
 @pytest.mark.parametrize("job,strata,k", [(trj.oof_folds, ["outreach"], 5),
