@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retainwise.functions.time import DEFAULT_AS_OF
 from retainwise.models import tlearner as tl
 from retainwise.models.store import TrainingRun, TuningProgress, run_folder
-from retainwise.operators import metrics, ranking
+from retainwise.operators import metrics, quality, ranking
 from retainwise.plans import feature_jobs
 from retainwise.plans.targeting_jobs import (
     PERSUADABLE_COLUMNS, comparison_of, curve_of, export_location, lift_table_of,
@@ -212,6 +212,14 @@ def calibration_by_decile(spark: SparkSession, data_dir: str,
     return metrics.calibration_bands(pred)
 
 
+def uplift_by_priority_cohort(spark: SparkSession, data_dir: str,
+                              grid: dict | None = None) -> DataFrame:
+    """Learned uplift and observed lift of test members per priority diagnosis cohort."""
+    scored = learned_scores(spark, data_dir, grid).select("member_id", "outreach", "churn",
+                                                          "uplift_score")
+    return quality.uplift_by_cohort(scored, tables.claims(spark, data_dir))
+
+
 def outreach_list_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Train, score test members, cut at the learned fraction, write the list as CSV."""
     run = train(spark, data_dir, grid)

@@ -126,3 +126,29 @@ def test_calibration_deciles_match_brute_force(spark, data_dir, run):
         assert got[band].members == row.members
         assert got[band].mean_predicted == pytest.approx(row.mean_predicted)
         assert got[band].observed_rate == pytest.approx(row.observed_rate)
+
+
+def test_uplift_by_cohort_matches_brute_force(spark, data_dir, run):
+    import pandas as pd
+    scores = trj.t_learner_scores(spark, data_dir, SMALL_GRID).toPandas()
+    churn = tj.scored_members(spark, data_dir).select("member_id", "actual_churn").toPandas()
+    df = scores.merge(churn, on="member_id")
+    claims = pd.read_parquet(f"{data_dir}/claims.parquet", columns=["member_id", "icd_code"])
+    codes = claims[claims.icd_code.isin(["E11.9", "I10", "Z71.3"])].groupby("member_id").icd_code.agg(set)
+    rows = []
+    for r in df.itertuples():
+        found = codes.get(r.member_id, set())
+        for cohort in (found or {"none"}) | {"all"}:
+            rows.append((cohort, r.outreach, r.actual_churn, r.uplift_score))
+    long = pd.DataFrame(rows, columns=["cohort", "outreach", "churn", "uplift"])
+    got = {r.cohort: r for r in trj.uplift_by_priority_cohort(spark, data_dir, SMALL_GRID).collect()}
+    assert set(got) == set(long.cohort)
+    for cohort, part in long.groupby("cohort"):
+        g = got[cohort]
+        assert g.members == len(part)
+        assert g.mean_uplift == pytest.approx(part.uplift.mean())
+        lab = part[part.churn.notna()]
+        t, c = lab[lab.outreach == 1], lab[lab.outreach == 0]
+        assert (g.treated_n, g.control_n) == (len(t), len(c))
+        if len(t) and len(c):
+            assert g.observed_lift == pytest.approx(c.churn.mean() - t.churn.mean())
