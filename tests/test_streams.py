@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import shutil
-import pytest
 from pyspark.sql import functions as F
 
 from retainwise.plans import feature_jobs as fj
