@@ -24,8 +24,15 @@ from retainwise.session import prepare
 from retainwise.sources import tables
 from retainwise.sources.export import write_ranked_csv
 
-# Concurrent model fits during tuning.
-FIT_PARALLELISM = 16
+# Upper bound on concurrent model fits during tuning.  Fits of small arms
+# are bound by scheduling latency, so about three per core keep a local
+# session busy (measured on 8 cores: 16 fits 17.5 trees/s, 24 fits 21.2,
+# 32 fits 19.9); each running fit caches its own copy of its training fold.
+FIT_PARALLELISM = 24
+
+
+def fit_parallelism(spark: SparkSession) -> int:
+    return max(1, min(FIT_PARALLELISM, 3 * spark.sparkContext.defaultParallelism))
 
 
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +46,10 @@ def weighted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
-          parallelism: int = FIT_PARALLELISM, seed: int = tl.SEED) -> TrainingRun:
+          parallelism: int | None = None, seed: int = tl.SEED) -> TrainingRun:
     """Run (or resume, or reuse) the whole training job for the tables in `data_dir`."""
     prepare(spark)
+    parallelism = parallelism or fit_parallelism(spark)
     candidates = tl.grid_candidates(grid)
     settings = {"grid": [c.as_dict() for c in candidates], "seed": seed,
                 "as_of": DEFAULT_AS_OF.isoformat()}
