@@ -35,7 +35,8 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     margin = max(1.0, NEAR * min_sites)
     spread = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
     near = spread.where(F.col("sites") <= min_sites + margin).select("line", "keeper")
-    exact = (lines.join(near, "line").groupBy("line", "keeper", "site").agg(F.lit(1))
+    # one row per line and site first, so that a line on very many pages weighs no more than others
+    exact = (lines.groupBy("line", "site").agg(F.lit(1)).join(near, "line")
              .groupBy("line", "keeper").count().where(F.col("count") >= min_sites).select("line", "keeper"))
     return spread.where(F.col("sites") > min_sites + margin).select("line", "keeper").unionByName(exact)
 
