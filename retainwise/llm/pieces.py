@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from retainwise.llm.words import blocks, mix, text_buffers
 
 SPACE = "▁"
 NO_MERGE = np.iinfo(np.int32).max
+# Marks a symbol that was merged into the one before it.
+GONE = -2
 # Different segmentations that a word can get under one seed.
 VARIANTS = 8
 # Longer runs of characters that might all merge are cut at this length.
@@ -115,50 +118,43 @@ class Vocabulary:
     def _ranked(self, merged: np.ndarray) -> np.ndarray:
         return np.where(merged >= 0, self.ranks[merged], NO_MERGE)
 
-    def merge(self, symbols: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Merge rows of equally many symbols; returns the rows and their final lengths."""
+    def merge(self, symbols: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """Merge rows of equally many symbols in place; swallowed symbols become GONE."""
         rows, size = symbols.shape
-        result, lengths = symbols.copy(), np.full(rows, size)
         if size < 2:
-            return result, lengths
-        merged = self.candidates(symbols[:, :-1], symbols[:, 1:])
-        agenda, going, length = self._ranked(merged), np.arange(rows), lengths.copy()
-        limit, step = np.uint64(int(dropout * 2**32)), 0
-        columns = np.arange(size)
+            return symbols
+        merged = np.full((rows, size), -1, np.int32)
+        merged[:, :-1] = self.candidates(symbols[:, :-1], symbols[:, 1:])
+        agenda = self._ranked(merged)
+        following = np.tile(np.arange(1, size + 1), (rows, 1)) + np.arange(0, rows * size, size)[:, None]
+        before = following - 2
+        flat, merged, ranks, following, before = (x.reshape(-1) for x in (symbols, merged, agenda, following, before))
+        limit, step, going = np.uint64(int(dropout * 2**32)), 0, np.arange(rows)
         while len(going):
-            best = agenda.argmin(axis=1)
-            every = np.arange(len(going))
-            some = agenda[every, best] < NO_MERGE
-            if not some.all():
-                result[going[~some]], lengths[going[~some]] = symbols[~some], length[~some]
-                going, symbols, agenda, merged, keys, length, best = (
-                    x[some] for x in (going, symbols, agenda, merged, keys, length, best))
-                every = np.arange(len(going))
-            if not len(going):
-                break
+            first = going * size
+            at = first + (agenda if len(going) == rows else agenda[going]).argmin(axis=1)
+            some = ranks[at] < NO_MERGE
+            going, at, first = going[some], at[some], first[some]
             step += 1
-            skipped = (mix(keys + np.uint64(step)) >> np.uint64(32)) < limit
-            agenda[every[skipped], best[skipped]] = NO_MERGE
-            row, at = every[~skipped], best[~skipped]
-            if not len(row):
-                continue
-            new = merged[row, at]
-            after = columns[None, :-1] > at[:, None]
-            symbols[row, :-1] = np.where(after, symbols[row, 1:], symbols[row, :-1])
-            symbols[row, -1] = -2
-            symbols[row, at] = new
-            if size > 2:
-                moved = after[:, :-1] | (columns[None, :-2] == at[:, None])
-                merged[row, :-1] = np.where(moved, merged[row, 1:], merged[row, :-1])
-                agenda[row, :-1] = np.where(moved, agenda[row, 1:], agenda[row, :-1])
-            merged[row, -1], agenda[row, -1] = -1, NO_MERGE
-            length[row] -= 1
-            for beside in (at - 1, at):
-                inside = (beside >= 0) & (beside < size - 1)
-                r, b = row[inside], beside[inside]
-                merged[r, b] = self.candidates(symbols[r, b], symbols[r, b + 1])
-                agenda[r, b] = self._ranked(merged[r, b])
-        return result, lengths
+            if dropout:
+                skipped = (mix(keys[going] + np.uint64(step)) >> np.uint64(32)) < limit
+                ranks[at[skipped]] = NO_MERGE
+                at, first = at[~skipped], first[~skipped]
+            right = following[at]
+            new, after = merged[at], following[right]
+            flat[at], flat[right], ranks[right], following[at] = new, GONE, NO_MERGE, after
+            inside = after < first + size
+            before[after[inside]] = at[inside]
+            self._reconsider(flat, merged, ranks, at, np.where(inside, after, -1))
+            left = before[at]
+            inside = left >= first
+            self._reconsider(flat, merged, ranks, left[inside], at[inside])
+        return symbols
+
+    def _reconsider(self, symbols, merged, ranks, left: np.ndarray, right: np.ndarray) -> None:
+        """Put the pairs of these places on the agenda again; -1 stands for a row's end."""
+        merged[left] = found = self.candidates(symbols[left], np.where(right >= 0, symbols[right], -1))
+        ranks[left] = self._ranked(found)
 
     def encode(self, texts: pa.Array, seed: int, dropout: float) -> pa.Array:
         """Piece ids of each text; null for null."""
@@ -200,21 +196,19 @@ class Vocabulary:
 
     def _encode_words(self, codes, starts, lengths, keys, seed: int, dropout: float):
         """Pieces of distinct words, one after the other, and the number that each has."""
-        symbols, owners, columns = [], [], []
+        symbols, owners = [], []
         for length in np.unique(lengths):
             group = np.flatnonzero(lengths == length)
             letters = codes[starts[group][:, None] + np.arange(length)]
             start = self.characters[np.minimum(letters, 0x10FFFF)]
             unknown = start < 0
             start = np.where(unknown, -3 - letters.astype(np.int64), start)
-            found, sizes = self.merge(start, mix(keys[group] ^ np.uint64(seed % 2**64)), dropout)
-            kept = np.arange(length) < sizes[:, None]
-            row, column = np.nonzero(kept)
-            symbols.append(found[row, column])
-            owners.append(group[row])
-            columns.append(column)
-        symbols, owners, columns = map(np.concatenate, (symbols, owners, columns))
-        order = np.lexsort((columns, owners))
+            found = self.merge(start.astype(np.int32), mix(keys[group] ^ np.uint64(seed % 2**64)), dropout)
+            kept = found != GONE
+            symbols.append(found[kept])
+            owners.append(np.repeat(group, kept.sum(axis=1)))
+        symbols, owners = map(np.concatenate, (symbols, owners))
+        order = np.argsort(owners, kind="stable")
         symbols, owners = symbols[order], owners[order]
         if (symbols < 0).any():
             spelled = {s: self.byte_pieces[list(_character_bytes(-3 - s))]
@@ -230,9 +224,27 @@ class Vocabulary:
                 symbols[here] = found[nth[here]]
         return symbols.astype(np.int32), np.bincount(owners, minlength=len(starts))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the pieces were made from."""
-        return b"".join([self.texts[i] for i in ids])[1:].decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that the pieces were made from; null for null."""
+        sizes = np.array([len(t) for t in self.texts])
+        letters, begin = np.frombuffer(b"".join(self.texts), np.uint8), np.cumsum(sizes) - sizes
+        found = []
+        offsets = np.asarray(ids.offsets)
+        values = np.asarray(ids.values)
+        for rows in blocks(offsets.astype(np.int64), BLOCK_BYTES // 4):
+            own = values[offsets[rows.start]:offsets[rows.stop]]
+            ends = np.concatenate([[0], np.cumsum(sizes[own])])
+            at = np.arange(ends[-1]) + np.repeat(begin[own] - ends[:-1], sizes[own])
+            text, bounds = letters[at], ends[offsets[rows.start:rows.stop + 1] - offsets[rows.start]]
+            # each text's leading space was added for encoding
+            starts = np.minimum(bounds[:-1] + 1, bounds[1:])
+            keep = np.ones(len(text), bool)
+            keep[bounds[:-1][bounds[:-1] < bounds[1:]]] = False
+            lengths = np.concatenate([[0], np.cumsum(bounds[1:] - starts)]).astype(np.int64)
+            found.append(pa.Array.from_buffers(pa.large_string(), len(starts), [
+                None, pa.py_buffer(lengths), pa.py_buffer(text[keep])]))
+        texts = pa.concat_arrays(found).cast(pa.string()) if found else pa.array([], pa.string())
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 def _character_bytes(code: int) -> bytes:
@@ -274,7 +286,7 @@ def decode_pieces(vocabulary: Vocabulary) -> "callable":
     """A column function: piece ids to text."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else vocabulary.decode(x) for x in ids.to_pylist()], pa.string())
+        return vocabulary.decode(ids)
     return decode
 
 
