@@ -36,7 +36,7 @@ VARIANTS = 8
 LONGEST_RUN = 4096
 DROPOUT = 0.1
 # Text in which equal words are merged once only.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 SLOT_BITS = 20

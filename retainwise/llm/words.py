@@ -9,6 +9,7 @@ depend only on the word's bytes and are the same on every machine.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power(kind: str, size: int) -> np.ndarray:
     table = _powers[kind]
     if len(table) < size:
+        if len(table) == 1:
+            gc.collect()   # the tables of a reused worker's earlier tasks are only in reference cycles
         size = 1 << (size - 1).bit_length()
         base = _BASE if kind == "up" else _BASE_INVERSE
         steps = np.full(size, base, np.uint64)
