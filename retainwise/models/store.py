@@ -1,10 +1,9 @@
-"""Persisted training results: tuning progress, tuned settings, out-of-fold
-scores, the chosen fraction and the final model pair.
+"""Persisted training results: tuned settings, out-of-fold scores, the chosen
+fraction and the arm models.
 
 One training run writes everything under one folder of the shared work area,
-named after its inputs.  Scoring jobs load the pair from there instead of
-training again, and a tuning search that stopped part-way resumes from the
-fold results already recorded.  A run counts as finished only once its
+named after its settings and its input files' names, sizes and times.  Scoring
+jobs load the models from there instead of training again.  A run counts as finished only once its
 completion marker exists, which is written last.
 """
 
@@ -13,16 +12,32 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from retainwise.models.boosting import BoostedTrees
 from retainwise.session import shared_dir
+from retainwise.sources.tables import table_path
+
+
+TRAINING_TABLES = ["members", "app_usage", "web_visits", "claims"]
+
+
+def _input_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of every file of the tables that training reads."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in TRAINING_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((f"{name}/{file.getPath().getName()}", file.getLen(), file.getModificationTime()))
+    return sorted(found)
 
 
 def run_folder(spark: SparkSession, data_dir: str, settings: dict) -> str:
     """Folder of the training run for these inputs and settings."""
-    key = json.dumps({"data": data_dir.rstrip("/"), **settings}, sort_keys=True, default=str)
+    key = json.dumps({"data": data_dir.rstrip("/"), "files": _input_files(spark, data_dir), **settings}, sort_keys=True, default=str)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/retainwise/training/{digest}"
 
@@ -38,27 +53,6 @@ def try_read(spark: SparkSession, path: str, fmt: str = "parquet",
         return None
 
 
-class TuningProgress:
-    """Fold AUCs recorded one small file per (arm, candidate, fold)."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = f"{folder}/tuning"
-
-    def done(self) -> dict[tuple[int, int, int], float]:
-        df = try_read(self.spark, self.folder, "json", recursive=True)
-        if df is None or not df.columns:
-            return {}
-        return {(r.arm, r.candidate, r.fold): r.auc
-                for r in df.select("arm", "candidate", "fold", "auc").collect()}
-
-    def record(self, arm: int, index: int, fold: int, auc: float) -> None:
-        row = self.spark.createDataFrame([(arm, index, fold, float(auc))],
-                                         "arm int, candidate int, fold int, auc double")
-        row.coalesce(1).write.mode("overwrite").json(
-            f"{self.folder}/part-{arm}-{index}-{fold}")
-
-
 class TrainingRun:
     """Paths and loaders of one run's results."""
 
@@ -79,5 +73,7 @@ class TrainingRun:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def model(self, arm: str) -> GBTClassificationModel:
-        return GBTClassificationModel.load(self.path(f"model_{arm}"))
+    def models(self) -> dict[tuple[int, int], BoostedTrees]:
+        """The final model of each arm, by (arm, -1)."""
+        rows = self.table("models").where("fold = -1").collect()
+        return {(row.arm, row.fold): BoostedTrees.from_row(row.asDict()) for row in rows}

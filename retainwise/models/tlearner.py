@@ -5,12 +5,10 @@ class-weighted boosted-tree classifier: stayers weigh churners/stayers of the
 whole arm and churners weigh 1, which balances the classes within each arm.
 Uplift is the stay probability if contacted minus the stay probability if not.
 
-Training is a sequence of Spark ML fits on distributed DataFrames:
+Every fit of the training job is one Spark task:
 
 * tuning: per arm, every grid candidate is cross-validated on three
-  label-balanced folds and scored by ROC-AUC of predicted retention; all
-  fits of both arms run concurrently and each result is recorded, so an
-  interrupted search resumes;
+  label-balanced folds and scored by ROC-AUC of predicted retention;
 * out-of-fold uplift: five treatment-balanced folds; for each, both arms are
   refitted with the tuned settings on the other folds and score the held-out
   members;
@@ -28,15 +26,17 @@ of a member's uplift is no proof that contact helps or harms that member.
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retainwise.models.boosting import BoostedTrees, fit_trees, ranking_auc
 from retainwise.operators.features import FEATURE_COLUMNS
 from retainwise.operators.ranking import global_rank
 
@@ -45,7 +45,7 @@ TUNING_FOLDS = 3
 OOF_FOLDS = 5
 
 # The search space: tree depth, learning rate, number of trees and the leaf
-# regulariser (here the minimum number of members per leaf).
+# regulariser (the L2 penalty on leaf values).
 PARAM_GRID = {
     "max_depth": [2, 3, 4],
     "step_size": [0.01, 0.05, 0.1],
@@ -56,9 +56,15 @@ PARAM_GRID = {
 # Settings of a single fit when no tuning is asked for.
 DEFAULT_PARAMS = {"max_depth": 3, "step_size": 0.1, "n_trees": 50, "regularization": 1.0}
 
-# Value that stands for a missing feature in the model input; every feature
-# that can be missing (the per-day rates) is otherwise non-negative.
-MISSING_FEATURE = -1.0
+# Value that stands for a missing feature in ML vectors; no count or rate gets this low.
+MISSING_FEATURE = -1e12
+
+# Labelled members that the arm models are fitted on at most.  With more, a share of
+# them is chosen by key hash.  The rows travel to every fit, about 100 bytes each.
+MAX_FIT_ROWS = 200_000
+
+MODEL_COLUMNS = ("arm int, fold int, trees int, base double, features array<bigint>, thresholds array<double>, "
+                 "leaves array<double>")
 
 ARMS = {0: "control", 1: "treated"}
 
@@ -192,62 +198,90 @@ class ArmTuning:
     cv_auc: float
 
 
-def _fold_auc(rows: DataFrame, candidate: Candidate, fold: int, seed: int,
-              n_rows: int | None = None) -> float:
-    """Fit on every other fold, return ROC-AUC of predicted retention on `fold`."""
-    model = classifier(candidate, seed, n_rows).fit(rows.where(F.col("fold") != fold))
-    held = model.transform(rows.where(F.col("fold") == fold))
-    evaluator = BinaryClassificationEvaluator(labelCol="retained", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(held))
-
-
-def tune_both_arms(weighted: DataFrame, candidates: list[Candidate], parallelism: int = 16,
-                   seed: int = SEED, progress=None) -> dict[int, ArmTuning]:
+@dataclass
+class ArmRows:
+    """Training rows of one arm as arrays, with the fold of each row."""
+
+    features: np.ndarray
+    retained: np.ndarray
+    weight: np.ndarray
+    fold: np.ndarray
+
+    def fit(self, candidate: Candidate, without_fold: int | None = None) -> BoostedTrees:
+        used = np.ones(len(self.fold), bool) if without_fold is None else self.fold != without_fold
+        return fit_trees(self.features[used], self.retained[used], self.weight[used], candidate.max_depth,
+                         candidate.step_size, candidate.n_trees, candidate.regularization)
+
+
+def arm_rows(weighted: DataFrame, folds: DataFrame, max_rows: int = MAX_FIT_ROWS) -> dict[int, ArmRows]:
+    """The rows to fit on, by arm: all of them, or a share chosen by key hash above `max_rows`."""
+    total = weighted.count()
+    share = F.pmod(F.xxhash64("member_id", F.lit("fit")), F.lit(1_000_000)) < int(1e6 * max_rows / max(total, 1))
+    chosen = weighted if total <= max_rows else weighted.where(share)
+    table = (chosen.join(folds.select("member_id", "fold"), "member_id").orderBy("member_id")
+             .select("features", "outreach", "retained", "weight", "fold").toArrow())
+    matrix = feature_matrix(table["features"].combine_chunks())
+    arm, retained, weight, fold = (np.asarray(table[c]) for c in ("outreach", "retained", "weight", "fold"))
+    found = {a: ArmRows(*(x[arm == a] for x in (matrix, retained, weight, fold))) for a in ARMS}
+    for a, rows in found.items():
+        for left_out in [None, *np.unique(rows.fold)]:
+            kept = rows.retained[rows.fold != left_out] if left_out is not None else rows.retained
+            if set(kept.tolist()) != {0, 1}:
+                raise ValueError(f"the {ARMS[a]} arm, without fold {left_out}, needs members who stayed and members "
+                                 f"who churned; found labels {sorted(set(kept.tolist()))}")
+    return found
+
+
+def feature_matrix(features: pa.Array) -> np.ndarray:
+    """Rows of an array column as floats; missing features become NaN."""
+    flat = features.flatten().to_numpy(zero_copy_only=False).astype(float)
+    return flat.reshape(len(features), -1)
+
+
+def _run_fits(spark: SparkSession, count: int, fit, schema: str) -> list:
+    """Run fit(0) ... fit(count - 1) as separate Spark tasks; each gives a list of dictionaries."""
+    def run(batches):
+        for batch in batches:
+            rows = [row for number in batch["id"] for row in fit(int(number))]
+            yield pd.DataFrame(rows)
+    return spark.range(0, count, 1, count).mapInPandas(run, schema).collect()
+
+
+def tune_both_arms(weighted: DataFrame, candidates: list[Candidate], seed: int = SEED) -> dict[int, ArmTuning]:
     """Cross-validate every candidate on both arms; keep each arm's best mean AUC.
 
-    Every (arm, candidate, fold) fit is an independent Spark ML fit; they run
-    concurrently from one pool.  `progress`, when given, is an object with
-    `done() -> dict[(arm, index, fold), auc]` and `record(arm, index, fold, auc)`,
-    so that an interrupted search resumes instead of starting over.  Ties go
-    to the earliest candidate in grid order.
+    The first trees of a long fit are the trees of a shorter one, so candidates
+    that differ only in their number of trees share a fit.  Each fit is one task.
+    Ties go to the earliest candidate in grid order.
     """
     folds = stratified_folds(weighted.select("member_id", "outreach", "retained"),
                              ["outreach", "retained"], TUNING_FOLDS, seed)
-    rows = model_input(weighted.join(folds.select("member_id", "fold"), "member_id"))
-    sized_arms = {arm: sized(rows.where(F.col("outreach") == arm)) for arm in ARMS}
-    by_arm = {arm: df for arm, (df, _) in sized_arms.items()}
-    sizes = {arm: n for arm, (_, n) in sized_arms.items()}
-    try:
-        for arm, arm_rows in by_arm.items():
-            _require_both_classes(arm_rows, f"the {ARMS[arm]} arm")
-            for f in range(TUNING_FOLDS):
-                _require_both_classes(arm_rows.where(F.col("fold") != f),
-                                      f"tuning fold {f} of the {ARMS[arm]} arm")
-        done = dict(progress.done()) if progress is not None else {}
-        tasks = [(arm, i, f) for arm in ARMS for i in range(len(candidates))
-                 for f in range(TUNING_FOLDS) if (arm, i, f) not in done]
-
-        def run(task):
-            arm, i, f = task
-            auc = _fold_auc(by_arm[arm], candidates[i], f, seed, sizes[arm])
-            if progress is not None:
-                progress.record(arm, i, f, auc)
-            return task, auc
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for task, auc in pool.map(run, tasks):
-                done[task] = auc
-        result = {}
-        for arm in ARMS:
-            means = [sum(done[(arm, i, f)] for f in range(TUNING_FOLDS)) / TUNING_FOLDS
-                     for i in range(len(candidates))]
-            best = max(range(len(means)), key=lambda i: (means[i], -i))
-            result[arm] = ArmTuning(ARMS[arm], candidates[best], means[best])
-        return result
-    finally:
-        for arm_rows in by_arm.values():
-            arm_rows.unpersist()
+    rows = arm_rows(weighted, folds)
+    groups: dict[tuple, list[int]] = {}
+    for i, c in enumerate(candidates):
+        groups.setdefault((c.max_depth, c.step_size, c.regularization), []).append(i)
+    fits = list(itertools.product(ARMS, range(TUNING_FOLDS), groups.values()))
+
+    def fit(number: int) -> list[dict]:
+        arm, fold, members = fits[number]
+        stages = [candidates[i].n_trees for i in members]
+        data, longest = rows[arm], max(members, key=lambda i: candidates[i].n_trees)
+        held = data.fold == fold
+        margins = data.fit(candidates[longest], fold).margins(data.features[held], stages)
+        return [{"arm": arm, "candidate": i, "auc": ranking_auc(m, data.retained[held])}
+                for i, m in zip(members, margins.T, strict=True)]
+
+    found = _run_fits(weighted.sparkSession, len(fits), fit, "arm int, candidate int, auc double")
+    sums = {(arm, i): 0.0 for arm in ARMS for i in range(len(candidates))}
+    for row in sorted(found):
+        sums[row.arm, row.candidate] += row.auc / TUNING_FOLDS
+    return {arm: ArmTuning(name, candidates[best], sums[arm, best]) for arm, name in ARMS.items()
+            for best in [best_candidate([sums[arm, i] for i in range(len(candidates))])]}
+
+
+def best_candidate(means: list[float]) -> int:
+    """The highest mean, within rounding; ties go to the first."""
+    return next(i for i, mean in enumerate(means) if mean >= max(means) - 1e-12)
 
 
 def fit_arm(rows: DataFrame, candidate: Candidate, what: str,
@@ -260,41 +294,47 @@ def fit_arm(rows: DataFrame, candidate: Candidate, what: str,
         cached.unpersist()
 
 
-def oof_uplift(weighted: DataFrame, control: Candidate, treated: Candidate,
-               seed: int = SEED, k: int = OOF_FOLDS) -> DataFrame:
+def fit_models(weighted: DataFrame, folds: DataFrame, best: dict[int, Candidate]) -> dict[tuple[int, int], BoostedTrees]:
+    """For each arm, one model without each fold and one (fold -1) on all rows."""
+    rows = arm_rows(weighted, folds)
+    fits = [(arm, fold) for arm in ARMS for fold in (-1, *range(OOF_FOLDS))]
+
+    def fit(number: int) -> list[dict]:
+        arm, fold = fits[number]
+        model = rows[arm].fit(best[arm], None if fold < 0 else fold)
+        return [{"arm": arm, "fold": fold, **model.as_row()}]
+    found = _run_fits(weighted.sparkSession, len(fits), fit, MODEL_COLUMNS)
+    return {(row.arm, row.fold): BoostedTrees.from_row(row.asDict()) for row in found}
+
+
+def stay_probabilities(models: dict[tuple[int, int], BoostedTrees], features: str = "features",
+                       fold: Column | None = None) -> Column:
+    """Both arms' stay probabilities, by the models fitted without each row's fold."""
+    @F.arrow_udf("struct<control: double, treated: double>")
+    def score(rows: pa.Array, folds: pa.Array) -> pa.Array:
+        matrix, folds = feature_matrix(rows), np.asarray(folds)
+        found = np.zeros((2, len(matrix)))
+        for own in np.unique(folds):
+            for arm in (0, 1):
+                found[arm, folds == own] = models[arm, int(own)].probabilities(matrix[folds == own])
+        return pa.StructArray.from_arrays([pa.array(found[0]), pa.array(found[1])], ["control", "treated"])
+    return score(features, F.lit(-1) if fold is None else fold)
+
+
+def oof_uplift(weighted: DataFrame, folds: DataFrame, models: dict[tuple[int, int], BoostedTrees]) -> DataFrame:
     """Out-of-fold stay probabilities and uplift for every labelled member."""
-    folds = stratified_folds(weighted.select("member_id", "outreach"), ["outreach"], k, seed)
-    rows, _ = sized(model_input(weighted.join(folds.select("member_id", "fold"), "member_id")))
-    try:
-        def one_fold(i: int) -> DataFrame:
-            train = rows.where(F.col("fold") != i)
-            held = rows.where(F.col("fold") == i).select("member_id", "fold", "features")
-            mc = fit_arm(train.where(F.col("outreach") == 0), control, f"fold {i} control arm", seed)
-            mt = fit_arm(train.where(F.col("outreach") == 1), treated, f"fold {i} treated arm", seed)
-            scored = stay_probability(mc, held, "p_stay_control")
-            scored = stay_probability(mt, scored, "p_stay_treated")
-            return scored.select("member_id", "fold", "p_stay_control", "p_stay_treated")
-
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            parts = list(pool.map(one_fold, range(k)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        # materialise before the cached input is released
-        out = out.withColumn("uplift_score", F.col("p_stay_treated") - F.col("p_stay_control")) \
-            .checkpoint(eager=True)
-        return out
-    finally:
-        rows.unpersist()
+    scored = (weighted.join(folds.select("member_id", "fold"), "member_id")
+              .withColumn("p", stay_probabilities(models, fold=F.col("fold"))))
+    return scored.select("member_id", "fold", F.col("p.control").alias("p_stay_control"),
+                         F.col("p.treated").alias("p_stay_treated"),
+                         (F.col("p.treated") - F.col("p.control")).alias("uplift_score"))
 
 
-def score_pair(control: GBTClassificationModel, treated: GBTClassificationModel,
-               features: DataFrame) -> DataFrame:
+def score_pair(models: dict[tuple[int, int], BoostedTrees], features: DataFrame) -> DataFrame:
     """Both arms' stay probabilities, uplift and churn probabilities for every row."""
-    rows = model_input(feature_array(features))
-    scored = stay_probability(control, rows, "p_stay_control")
-    scored = stay_probability(treated, scored, "p_stay_treated")
-    return (scored.drop("features")
+    rows = feature_array(features).withColumn("p", stay_probabilities(models))
+    return (rows.withColumn("p_stay_control", F.col("p.control")).withColumn("p_stay_treated", F.col("p.treated"))
+            .drop("features", "p")
             .withColumn("uplift_score", F.col("p_stay_treated") - F.col("p_stay_control"))
             .withColumn("prob_churn_if_ignored", 1.0 - F.col("p_stay_control"))
             .withColumn("prob_churn_if_treated", 1.0 - F.col("p_stay_treated")))

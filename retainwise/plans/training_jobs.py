@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retainwise.functions.time import DEFAULT_AS_OF
 from retainwise.models import tlearner as tl
-from retainwise.models.store import TrainingRun, TuningProgress, run_folder
+from retainwise.models.store import TrainingRun, run_folder
 from retainwise.operators import metrics, quality, ranking
 from retainwise.plans import feature_jobs
 from retainwise.plans.targeting_jobs import (
@@ -24,16 +24,6 @@ from retainwise.session import prepare
 from retainwise.sources import tables
 from retainwise.sources.export import write_ranked_csv
 
-# Upper bound on concurrent model fits during tuning.  Fits of small arms
-# are bound by scheduling latency, so about three per core keep a local
-# session busy (measured on 8 cores: 16 fits 17.5 trees/s, 24 fits 21.2,
-# 32 fits 19.9); each running fit caches its own copy of its training fold.
-FIT_PARALLELISM = 24
-
-
-def fit_parallelism(spark: SparkSession) -> int:
-    return max(1, min(FIT_PARALLELISM, 3 * spark.sparkContext.defaultParallelism))
-
 
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.split_members(spark, data_dir, "train").where(F.col("churn").isNotNull())
@@ -46,10 +36,9 @@ def weighted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
-          parallelism: int | None = None, seed: int = tl.SEED) -> TrainingRun:
-    """Run (or resume, or reuse) the whole training job for the tables in `data_dir`."""
+          seed: int = tl.SEED) -> TrainingRun:
+    """Run (or reuse) the whole training job for the tables in `data_dir`."""
     prepare(spark)
-    parallelism = parallelism or fit_parallelism(spark)
     candidates = tl.grid_candidates(grid)
     settings = {"grid": [c.as_dict() for c in candidates], "seed": seed,
                 "as_of": DEFAULT_AS_OF.isoformat()}
@@ -58,16 +47,19 @@ def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
         return run
 
     matrix = weighted_matrix(spark, data_dir).checkpoint(eager=True)
-    tuned = tl.tune_both_arms(matrix, candidates, parallelism, seed,
-                              TuningProgress(spark, run.folder))
+    tuned = tl.tune_both_arms(matrix, candidates, seed)
     rows = [(t.arm, t.best.max_depth, t.best.step_size, t.best.n_trees, t.best.regularization,
              t.cv_auc) for _, t in sorted(tuned.items())]
     spark.createDataFrame(rows, "arm string, max_depth int, step_size double, n_trees int, "
                                 "regularization double, cv_auc double") \
         .coalesce(1).write.mode("overwrite").parquet(run.path("tuned_params"))
 
-    oof = tl.oof_uplift(matrix, tuned[0].best, tuned[1].best, seed)
-    oof.write.mode("overwrite").parquet(run.path("oof_uplift"))
+    folds = tl.stratified_folds(matrix.select("member_id", "outreach"), ["outreach"], tl.OOF_FOLDS, seed)
+    models = tl.fit_models(matrix, folds, {arm: t.best for arm, t in tuned.items()})
+    stored = [(arm, fold, m["trees"], m["base"], m["features"], m["thresholds"], m["leaves"])
+              for (arm, fold), model in models.items() for m in [model.as_row()]]
+    spark.createDataFrame(stored, tl.MODEL_COLUMNS).coalesce(1).write.mode("overwrite").parquet(run.path("models"))
+    tl.oof_uplift(matrix, folds, models).write.mode("overwrite").parquet(run.path("oof_uplift"))
 
     scored = (run.table("oof_uplift")
               .join(labelled_train(spark, data_dir).select("member_id", "outreach", "churn"),
@@ -78,11 +70,6 @@ def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
     ranking.optimal_cutoff(run.table("net_saved_curve")).coalesce(1) \
         .write.mode("overwrite").parquet(run.path("cutoff"))
 
-    model_input = tl.model_input(matrix)
-    for arm, name in tl.ARMS.items():
-        model = tl.fit_arm(model_input.where(F.col("outreach") == arm), tuned[arm].best,
-                           f"the final {name} model", seed)
-        model.write().overwrite().save(run.path(f"model_{name}"))
     run.mark_finished()
     return run
 
@@ -94,9 +81,8 @@ def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_scores(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Test members scored by both final models, with outreach and label."""
     run = train(spark, data_dir, grid)
-    scored = tl.score_pair(run.model("control"), run.model("treated"),
-                           _test_features(spark, data_dir))
-    return scored
+    # stored once: most reports read the scores several times
+    return tl.score_pair(run.models(), _test_features(spark, data_dir)).checkpoint()
 
 
 # --- registered jobs -----------------------------------------------------------------
@@ -163,9 +149,9 @@ def final_model_pair(spark: SparkSession, data_dir: str, grid: dict | None = Non
     params = run.table("tuned_params")
     cutoff = run.table("cutoff")
     rows = []
-    for name in tl.ARMS.values():
-        model = run.model(name)
-        rows.append((name, model.getNumTrees, model.totalNumNodes, run.path(f"model_{name}")))
+    for (arm, _), model in run.models().items():
+        splits = int((model.thresholds < float("inf")).sum())
+        rows.append((tl.ARMS[arm], len(model.leaves), 2 * splits + len(model.leaves), run.path("models")))
     models = spark.createDataFrame(rows, "arm string, trees int, nodes int, model_path string")
     return (params.join(models, "arm")
             .select("arm", "max_depth", "step_size", "n_trees", "regularization", "trees",

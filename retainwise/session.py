@@ -37,10 +37,11 @@ def build_session(app_name: str = "retainwise", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session that someone else created."""
+    """Apply the runtime settings and a checkpoint folder to a session that someone else created."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    shared_dir(spark)
     return spark
 
 

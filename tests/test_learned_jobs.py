@@ -14,7 +14,7 @@ SMALL_GRID = {"max_depth": [2], "step_size": [0.1], "n_trees": [5], "regularizat
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    return trj.train(spark, data_dir, grid=SMALL_GRID, parallelism=4)
+    return trj.train(spark, data_dir, grid=SMALL_GRID)
 
 
 def test_tuned_params_and_fraction(spark, data_dir, run):

@@ -52,7 +52,7 @@ def test_training_matrix_columns(spark, data_dir):
 
 
 def test_small_training_run_plumbing(spark, data_dir):
-    run = trj.train(spark, data_dir, grid=SMALL_GRID, parallelism=4)
+    run = trj.train(spark, data_dir, grid=SMALL_GRID)
     params = run.table("tuned_params").toPandas()
     assert sorted(params.arm) == ["control", "treated"]
     assert set(params.n_trees) == {5} and params.cv_auc.between(0, 1).all()
