@@ -104,20 +104,6 @@ def title_crosstab(web_visits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
-def title_crosstab_wide(web_visits: DataFrame, titles: list[str]) -> DataFrame:
-    """Dense member by title matrix, one column per title in `titles`, zeros filled.
-
-    The title list is explicit so that the width of the result is known and
-    bounded before the pivot runs.  Titles that differ only in case are
-    distinct columns, so columns are renamed by position, never looked up by
-    name (Spark resolves names without regard to case by default).
-    """
-    long = title_crosstab(web_visits)
-    wide = long.groupBy("member_id").pivot("title", titles).agg(F.sum("visits"))
-    positional = ["member_id", *[f"_title_{i}" for i in range(len(titles))]]
-    return wide.toDF(*positional).fillna(0).toDF("member_id", *titles)
-
-
 def label_population(members: DataFrame) -> DataFrame:
     """Members of a population with their label; an unrecorded label reads as 0."""
     return members.select("member_id", F.coalesce(F.col("churn"), F.lit(0)).cast("bigint").alias("y"))
@@ -133,11 +119,12 @@ def title_correlation_sums(population: DataFrame, crosstab: DataFrame) -> DataFr
     totals = population.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
     n = F.lit(int(totals["n"] or 0)).cast("decimal(38,0)")
     sy = F.lit(int(totals["sy"] or 0)).cast("decimal(38,0)")
+    visits = F.col("visits").cast("decimal(19,0)")   # a square may not fit 64 bits
     per_title = (crosstab.join(population, "member_id")
                  .groupBy("title")
                  .agg(F.sum("visits").cast("decimal(38,0)").alias("sx"),
-                      F.sum(F.col("visits") * F.col("visits")).cast("decimal(38,0)").alias("sxx"),
-                      F.sum(F.col("visits") * F.col("y")).cast("decimal(38,0)").alias("sxy")))
+                      F.sum(visits * visits).cast("decimal(38,0)").alias("sxx"),
+                      F.sum(visits * F.col("y")).cast("decimal(38,0)").alias("sxy")))
     return per_title.select(
         "title",
         (n * F.col("sxy") - F.col("sx") * sy).alias("numerator"),
@@ -171,28 +158,29 @@ def learn_risk_titles(members: DataFrame, web_visits: DataFrame) -> DataFrame:
         title_correlation_sums(label_population(members), title_crosstab(web_visits)))
 
 
-# Largest learned title list that is broadcast to every task; a longer list
-# is joined by shuffling on the title.
-MAX_BROADCAST_TITLES = 200_000
+# Size of the largest learned title list that is sent to every executor; a larger
+# one is joined by shuffling on the title.
+MAX_BROADCAST_BYTES = 64_000_000
 
 
 def materialised_titles(risk_titles: DataFrame) -> tuple[DataFrame, int]:
-    """Write the learned titles once (they are reused by every join) and count them."""
+    """Write the learned titles once (they are reused by every join) and add up their bytes."""
     stored = risk_titles.select("title").distinct().checkpoint(eager=True)
-    return stored, stored.count()
+    size = stored.agg(F.sum(F.octet_length("title") + 32)).first()[0]
+    return stored, int(size or 0)
 
 
 def flag_visits(web_visits: DataFrame, risk_titles: DataFrame) -> DataFrame:
     """Add `is_risk` (exact title membership) and its complement `is_health`.
 
     A null title, or any title not in the list, is a health view.  The title
-    list is materialised and counted; up to MAX_BROADCAST_TITLES it is
+    list is materialised and measured; up to MAX_BROADCAST_BYTES it is
     broadcast, so the page views are never shuffled by title (a single title
     may carry a third of all views).
     """
-    titles, count = materialised_titles(risk_titles)
+    titles, size = materialised_titles(risk_titles)
     flags = titles.select(F.col("title").alias("_risk_title")).withColumn("_flag", F.lit(1))
-    if count <= MAX_BROADCAST_TITLES:
+    if size <= MAX_BROADCAST_BYTES:
         flags = F.broadcast(flags)
     flagged = web_visits.join(flags, web_visits["title"] == flags["_risk_title"], "left")
     is_risk = F.coalesce(F.col("_flag"), F.lit(0))

@@ -47,27 +47,6 @@ def title_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.title_crosstab(tables.web_visits(spark, data_dir))
 
 
-# Widest matrix the wide crosstab builds; more distinct titles is an error,
-# since every title becomes a column.
-MAX_WIDE_COLUMNS = 5_000
-
-
-def title_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense member by title matrix over all titled views, one column per title.
-
-    The distinct titles are gathered first (at most MAX_WIDE_COLUMNS + 1 of
-    them reach the Spark driver) and the pivot is then a single aggregation.
-    """
-    prepare(spark)
-    web = tables.web_visits(spark, data_dir)
-    titles = [r.title for r in web.where(F.col("title").isNotNull()
-                                         & F.col("member_id").isNotNull())
-              .select("title").distinct().orderBy("title").limit(MAX_WIDE_COLUMNS + 1).collect()]
-    if len(titles) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} distinct titles; use the long crosstab")
-    return feat.title_crosstab_wide(web, titles)
-
-
 def title_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each title's view count with churn over all train members."""
     prepare(spark)

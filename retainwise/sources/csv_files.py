@@ -22,7 +22,7 @@ FLAGS = {"churn", "outreach"}
 
 def _typed(raw: DataFrame, table: str) -> DataFrame:
     time_col, date_only = TIME_COLUMN[table]
-    cols, checks = [], []
+    cols = []
     for name in TABLE_COLUMNS[table]:
         text = F.when(~F.col(name).isin(NULL_TOKENS), F.col(name))
         if name == "member_id":
@@ -33,11 +33,10 @@ def _typed(raw: DataFrame, table: str) -> DataFrame:
             value = F.when(text.isin("0", "1"), text.cast("int"))
         else:
             value = text
-        cols.append(value.alias(name))
-        checks.append(F.when(text.isNotNull() & value.isNull(),
-                             F.raise_error(F.concat(F.lit(f"{table}.{name}: cannot read "), text))))
-    guard = F.coalesce(*checks, F.lit(None)) if checks else F.lit(None)
-    return raw.select(*cols, guard.alias("_guard")).drop("_guard")
+        # the check is part of the value, so it runs whenever the value is used
+        unreadable = F.raise_error(F.concat(F.lit(f"{table}.{name}: cannot read "), text))
+        cols.append(F.when(text.isNull() | value.isNotNull(), value).otherwise(unreadable).alias(name))
+    return raw.select(*cols)
 
 
 def read_table_csv(spark: SparkSession, folder: str, table: str, test: bool = False) -> DataFrame:
@@ -47,6 +46,8 @@ def read_table_csv(spark: SparkSession, folder: str, table: str, test: bool = Fa
            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000")
            .option("emptyValue", "").csv(f"{folder.rstrip('/')}/{name}"))
+    if "churn" in TABLE_COLUMNS[table] and "churn" not in raw.columns:
+        raw = raw.withColumn("churn", F.lit(None).cast("string"))   # a population still to be scored
     missing = [c for c in TABLE_COLUMNS[table] if c not in raw.columns]
     if missing:
         raise ValueError(f"{name} lacks columns {missing}")

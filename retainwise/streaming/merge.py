@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from retainwise.functions.time import DEFAULT_AS_OF
 from retainwise.streaming.activity import (
@@ -43,13 +44,25 @@ class DailyFeatureMerge:
     def features_dir(self) -> str:
         return f"{self.store_dir}/features"
 
+    def _newest(self, folder: str, partition: str):
+        try:
+            return self.spark.read.parquet(folder).agg(F.max(partition)).first()[0]
+        except AnalysisException:
+            return None
+
+    def last_day(self) -> dt.date | None:
+        """The last day merged so far."""
+        return self._newest(self.contributions_dir, "day")
+
     def merge(self, app: DataFrame, claims: DataFrame, web: DataFrame,
-              days: Sequence[dt.date] | None = None) -> None:
-        """Merge the rows that arrived on `days` (all days when None)."""
+              days: Sequence[dt.date] | None = None, since: dt.date | None = None) -> None:
+        """Merge the rows that arrived on `days` (all days when None), from `since` on."""
         rows = (activity_rows(app, claims, web, self.risk_titles)
                 .withColumn("day", F.to_date("received_at")).drop("received_at"))
         if days is not None:
             rows = rows.where(F.col("day").isin(list(days)))
+        if since is not None:
+            rows = rows.where(F.col("day") >= F.lit(since))
         contributions = state_aggregation(rows, extra_keys=["day"]).checkpoint(eager=True)
         if contributions.isEmpty():
             return
@@ -57,7 +70,8 @@ class DailyFeatureMerge:
         # adaptive execution instead of landing in one task
         (contributions.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
          .option("partitionOverwriteMode", "dynamic").parquet(self.contributions_dir))
-        last_day = contributions.agg(F.max("day")).first()[0]
+        # every merge has a version of its own, so that merging an early day again replaces no later one
+        version = (self._newest(self.features_dir, "version") or 0) + 1
         changed = contributions.select("member_id").distinct()
         stored = self.spark.read.parquet(self.contributions_dir).join(changed, "member_id",
                                                                       "left_semi")
@@ -68,7 +82,7 @@ class DailyFeatureMerge:
         touched = self.members.join(changed, "member_id", "left_semi")
         rows_out = features_from_state(touched, state, self.as_of).join(updated, "member_id", "left")
         (rows_out.select(*MERGED_COLUMNS).write.mode("overwrite")
-         .parquet(f"{self.features_dir}/version={last_day.isoformat()}"))
+         .parquet(f"{self.features_dir}/version={version}"))
 
     def table(self) -> DataFrame:
         """Every member with its newest stored features; defaults and null date otherwise."""

@@ -29,14 +29,3 @@ def test_matches_sql(spark, data_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
-
-
-def test_wide_crosstab_matches_long(spark, data_dir):
-    wide = fj.title_crosstab_wide(spark, data_dir).toPandas()
-    long = fj.title_crosstab(spark, data_dir).toPandas()
-    cols = [c for c in wide.columns if c != "member_id"]
-    assert sorted(cols) == sorted(long.title.unique())
-    dense = long.pivot(index="member_id", columns="title", values="visits").fillna(0)
-    got = wide.set_index("member_id")[cols].sort_index()
-    assert (got.values == dense.loc[got.index, cols].values).all()
-    assert len(got) == long.member_id.nunique()

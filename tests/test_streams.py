@@ -5,7 +5,11 @@ import os
 import tempfile
 
 import shutil
+
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from retainwise.plans import feature_jobs as fj
 from retainwise.plans import stream_jobs as sj
@@ -111,8 +115,29 @@ def test_daily_merge_in_order_equals_batch_and_rerun_is_noop(spark, small_dir):
     got = merge.table().drop("updated_on").toPandas()
     want = _batch_features(spark, small_dir).toPandas()
     assert normalise(got) == normalise(want)
-    last_seen = {r.member_id: r.updated_on for r in merge.table().collect()}
-    assert any(v is None for v in last_seen.values()) or len(last_seen) == members.count()
+    arrivals = pd.concat([df.select("member_id", F.to_date("received_at").alias("day")).toPandas()
+                          for df in (app, claims, web)])
+    newest = arrivals.groupby("member_id").day.max().to_dict()
+    for row in merge.table().collect():
+        assert row.updated_on == newest.get(row.member_id)
+
+
+def test_repeating_an_early_day_keeps_a_merge_of_all_days(spark, small_dir):
+    logs = [read(spark, small_dir) for read in (tables.app_usage, tables.claims, tables.web_visits)]
+    merge = DailyFeatureMerge(spark, tables.members(spark, small_dir), fj.train_risk_titles(spark, small_dir),
+                              tempfile.mkdtemp(prefix="merge-"))
+    merge.merge(*logs)
+    first = normalise(merge.table().toPandas())
+    merge.merge(*logs, [merge.last_day()])
+    assert normalise(merge.table().toPandas()) == first
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    tables.app_usage(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "app_usage.parquet"))
+    got = sj.daily_active_members(spark, str(tmp_path)).toPandas()
+    assert len(got) and normalise(got) == normalise(sj.daily_active_members(spark, small_dir).toPandas())
+    with pytest.raises(AnalysisException):
+        sj.streaming_title_counts(spark, str(tmp_path))
 
 
 def test_compacted_feature_stream_equals_batch(spark, small_dir):

@@ -1,9 +1,11 @@
 """Learner plumbing: folds, weights, out-of-fold scores, and a planted uplift effect."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retainwise.models import tlearner as tl
+from retainwise.models.boosting import fit_trees
 from retainwise.plans import training_jobs as trj
 
 from compare import assert_same
@@ -45,10 +47,8 @@ def test_folds_balanced_and_repeatable(spark, data_dir, duck, job, strata, k):
 def test_training_matrix_columns(spark, data_dir):
     m = trj.training_matrix(spark, data_dir)
     assert m.columns == ["member_id", "features", "outreach", "retained"]
-    row = m.where(F.col("features")[4].isNull()).limit(1).collect()
     assert all(len(r.features) == 7 for r in m.limit(20).collect())
     assert m.where(~F.col("retained").isin(0, 1)).count() == 0
-    assert row is not None
 
 
 def test_small_training_run_plumbing(spark, data_dir):
@@ -83,11 +83,35 @@ def test_planted_effect_is_learned(spark):
     train = data.where(F.col("member_id") <= n).select(
         "member_id", feats.alias("features"), "outreach",
         (1 - F.col("churn")).alias("retained"))
-    weighted = tl.model_input(tl.with_weights(train)).cache()
-    cand = tl.Candidate(2, 0.1, 10, 1.0)
-    mc = tl.fit_arm(weighted.where("outreach = 0"), cand, "control")
-    mt = tl.fit_arm(weighted.where("outreach = 1"), cand, "treated")
-    test = tl.model_input(data.where(F.col("member_id") > n).select("member_id", "x", feats.alias("features")))
-    scored = tl.stay_probability(mt, tl.stay_probability(mc, test, "pc"), "pt")
-    corr = scored.select(F.corr(F.col("pt") - F.col("pc"), F.col("x"))).first()[0]
-    assert abs(corr) > 0.8
+    weighted = tl.with_weights(train).checkpoint()
+    folds = tl.stratified_folds(weighted.select("member_id", "outreach"), ["outreach"], tl.OOF_FOLDS)
+    cand = tl.Candidate(2, 0.1, 30, 1.0)
+    models = tl.fit_models(weighted, folds, {0: cand, 1: cand})
+    test = data.where(F.col("member_id") > n).select("x", feats.alias("features"))
+    scored = test.withColumn("p", tl.stay_probabilities(models))
+    corr = scored.select(F.corr(F.col("p.treated") - F.col("p.control"), F.col("x"))).first()[0]
+    assert corr > 0.8
+
+
+def test_ties_go_to_the_earliest_candidate():
+    assert tl.best_candidate([0.6, 0.7, 0.7]) == 1
+    assert tl.best_candidate([0.5, 0.5 + 1e-15]) == 0
+
+
+def test_no_member_is_scored_by_a_model_trained_on_it():
+    # Made-up rows: each fold has a feature value of its own, and its label is the opposite of all others'.
+    fold = np.repeat(np.arange(5), 40)
+    rows = tl.ArmRows(np.column_stack([fold, np.tile([0.0, 1.0], 100)]), np.tile([0, 1], 100), np.ones(200), fold)
+    flipped = tl.ArmRows(rows.features, np.where(fold == 2, 1 - rows.retained, rows.retained), rows.weight, fold)
+    candidate = tl.Candidate(3, 0.1, 20, 1.0)
+    one, other = rows.fit(candidate, without_fold=2), flipped.fit(candidate, without_fold=2)
+    assert (one.margins(rows.features) == other.margins(rows.features)).all()
+    assert (rows.fit(candidate).margins(rows.features) != flipped.fit(candidate).margins(rows.features)).any()
+
+
+def test_long_fit_starts_with_the_trees_of_a_short_one():
+    random = np.random.default_rng(3)
+    rows, labels = random.random((300, 3)), random.integers(0, 2, 300)
+    rows[::7, 1] = np.nan
+    long, short = (fit_trees(rows, labels, np.ones(300), 3, 0.1, n, 1.0) for n in (30, 10))
+    assert np.allclose(long.margins(rows, [10, 30])[:, 0], short.margins(rows))
