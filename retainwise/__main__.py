@@ -15,12 +15,12 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from retainwise.plans import (approx_jobs, feature_jobs, ingest_jobs, quality_jobs, stream_jobs,
-                              targeting_jobs, training_jobs)
+from retainwise.plans import (approx_jobs, feature_jobs, history_jobs, ingest_jobs, quality_jobs,
+                              scoring_jobs, stream_jobs, targeting_jobs, training_jobs)
 from retainwise.session import build_session
 
 MODULES = [feature_jobs, targeting_jobs, quality_jobs, training_jobs, ingest_jobs, approx_jobs,
-           stream_jobs]
+           stream_jobs, scoring_jobs, history_jobs]
 
 
 def jobs() -> dict:

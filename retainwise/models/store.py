@@ -73,6 +73,10 @@ class TrainingRun:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store a table of a few rows."""
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path(name))
+
     def models(self) -> dict[tuple[int, int], BoostedTrees]:
         """The final model of each arm, by (arm, -1)."""
         rows = self.table("models").where("fold = -1").collect()

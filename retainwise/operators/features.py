@@ -34,19 +34,6 @@ FEATURE_COLUMNS = [
     "risk_ratio",
 ]
 
-# Columns that describe the member rather than its behaviour.
-NON_FEATURE_COLUMNS = ["member_id", "churn", "outreach", "signup_date"]
-
-# Intermediate columns the feature table drops after computing the rates.
-PRUNED_COLUMNS = [
-    "tenure_days",
-    "total_web_visits",
-    "total_risk_visits",
-    "total_health_visits",
-    "days_since_last_web",
-    "days_since_last_claim",
-]
-
 COUNT_COLUMNS = [
     "total_sessions",
     "total_claims",

@@ -41,6 +41,9 @@ MIN_ARM_SIZE = 20
 # Fraction used when no curve point survives the guard.
 FALLBACK_FRACTION = 0.40
 
+# Positions that one task sums up in a running total.
+BLOCK_ROWS = 100_000
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -70,6 +73,24 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
             .drop("_part", "_pos", "_offset"))
 
 
+def running_totals(df: DataFrame, value: str, position: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add `rank`, counting rows from 1 by the whole number `position`, and `total`, the running sum of `value`.
+
+    Sums run within blocks of consecutive positions and start from the totals of the blocks
+    before, one row for every `block_rows` positions.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(position) / block_rows))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+              .select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"),
+                      F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s")))
+    inside = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(starts, "_block")
+            .withColumn("rank", F.col("_n") + F.count(F.lit(1)).over(inside))
+            .withColumn("total", (F.col("_s") + F.sum(value).over(inside)).cast("bigint"))
+            .drop("_block", "_n", "_s"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows of `order` with their rank (planned as a take-ordered)."""
     head = df.orderBy(*order).limit(k)

@@ -125,7 +125,7 @@ def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Bump when the layout of export folders changes.
-EXPORT_LAYOUT = "v2"
+EXPORT_LAYOUT = "v3"
 
 
 def export_location(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from retainwise.functions.time import DEFAULT_AS_OF
 from retainwise.models import tlearner as tl
+from retainwise.models import uplift
 from retainwise.models.store import TrainingRun, run_folder
 from retainwise.operators import metrics, quality, ranking
 from retainwise.plans import feature_jobs
 from retainwise.plans.targeting_jobs import (
-    PERSUADABLE_COLUMNS, comparison_of, curve_of, export_location, lift_table_of,
+    PERSUADABLE_COLUMNS, comparison_of, export_location, lift_table_of,
     persuadables_of, sleeping_dogs_of)
 from retainwise.session import prepare
 from retainwise.sources import tables
@@ -45,33 +46,7 @@ def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
     run = TrainingRun(spark, run_folder(spark, data_dir, settings))
     if run.finished():
         return run
-
-    matrix = weighted_matrix(spark, data_dir).checkpoint(eager=True)
-    tuned = tl.tune_both_arms(matrix, candidates, seed)
-    rows = [(t.arm, t.best.max_depth, t.best.step_size, t.best.n_trees, t.best.regularization,
-             t.cv_auc) for _, t in sorted(tuned.items())]
-    spark.createDataFrame(rows, "arm string, max_depth int, step_size double, n_trees int, "
-                                "regularization double, cv_auc double") \
-        .coalesce(1).write.mode("overwrite").parquet(run.path("tuned_params"))
-
-    folds = tl.stratified_folds(matrix.select("member_id", "outreach"), ["outreach"], tl.OOF_FOLDS, seed)
-    models = tl.fit_models(matrix, folds, {arm: t.best for arm, t in tuned.items()})
-    stored = [(arm, fold, m["trees"], m["base"], m["features"], m["thresholds"], m["leaves"])
-              for (arm, fold), model in models.items() for m in [model.as_row()]]
-    spark.createDataFrame(stored, tl.MODEL_COLUMNS).coalesce(1).write.mode("overwrite").parquet(run.path("models"))
-    tl.oof_uplift(matrix, folds, models).write.mode("overwrite").parquet(run.path("oof_uplift"))
-
-    scored = (run.table("oof_uplift")
-              .join(labelled_train(spark, data_dir).select("member_id", "outreach", "churn"),
-                    "member_id")
-              .withColumnRenamed("churn", "actual_churn"))
-    curve = curve_of(scored)
-    curve.coalesce(1).write.mode("overwrite").parquet(run.path("net_saved_curve"))
-    ranking.optimal_cutoff(run.table("net_saved_curve")).coalesce(1) \
-        .write.mode("overwrite").parquet(run.path("cutoff"))
-
-    run.mark_finished()
-    return run
+    return uplift.fit(feature_jobs.member_features_train(spark, data_dir), run, uplift.Columns(), grid, seed)
 
 
 def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:

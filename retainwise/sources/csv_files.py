@@ -6,7 +6,8 @@ prefix.  Files are read as text with their header (so columns map by name,
 whatever their order), the missing-value tokens become null, and values are
 cast with the same rules as the landing ingest: integer keys, 0/1 flags and
 times in the accepted forms converted to UTC.  A value that does not parse
-fails the read instead of turning silently into null.
+fails the read instead of turning silently into null.  Quoted values may hold line
+breaks, so one file is read by one task; deliver large tables as folders of part files.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def read_table_csv(spark: SparkSession, folder: str, table: str, test: bool = Fa
     """One delivered table, typed."""
     name = f"test_{table}.csv" if test else f"{table}.csv"
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000")
            .option("emptyValue", "").csv(f"{folder.rstrip('/')}/{name}"))
     if "churn" in TABLE_COLUMNS[table] and "churn" not in raw.columns:

@@ -50,12 +50,19 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CONTACT_COSTS = T.StructType([
+    T.StructField("member_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("cost_cents", T.IntegerType()),
+])
+
 SCHEMAS = {
     "members": MEMBERS,
     "app_usage": APP_USAGE,
     "web_visits": WEB_VISITS,
     "claims": CLAIMS,
     "landing_lines": LANDING_LINES,
+    "contact_costs": CONTACT_COSTS,
 }
 
 # Name of the event-time column of each activity log.
@@ -95,6 +102,10 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+def contact_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "contact_costs")
+
+
 def split_members(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """Members of one population (`train` or `test`), without the split column."""
     return members(spark, data_dir).where(F.col("split") == split).drop("split")

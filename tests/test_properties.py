@@ -2,6 +2,7 @@
 
 import glob
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from retainwise.operators import ranking
 from retainwise.plans import feature_jobs as fj
 from retainwise.plans import targeting_jobs as tj
 from retainwise.session import local_path
+from retainwise.sources.export import FILE_NAME, write_ranked_csv
 
 
 def test_rank_does_not_depend_on_partitioning(spark, data_dir):
@@ -25,14 +27,14 @@ def test_rank_does_not_depend_on_partitioning(spark, data_dir):
 def test_export_is_headed_csv_in_rank_order_and_replaced(spark, data_dir):
     first = tj.outreach_list_export(spark, data_dir)
     path = local_path(tj.export_location(spark, data_dir, "outreach_list"))
-    files = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    files = sorted(glob.glob(os.path.join(path, "*.csv")))
     assert len(files) == 1
     lines = open(files[0]).read().splitlines()
     assert lines[0] == "member_id,prioritization_score,rank"
     ranks = [int(line.rsplit(",", 1)[1]) for line in lines[1:]]
     assert ranks == list(range(1, len(ranks) + 1)) == sorted(r.rank for r in first.collect())
     again = tj.outreach_list_export(spark, data_dir)
-    assert len(glob.glob(os.path.join(path, "part-*.csv"))) == 1
+    assert len(glob.glob(os.path.join(path, "*.csv"))) == 1
     assert again.count() == len(ranks)
 
 
@@ -53,15 +55,21 @@ def test_rank_plan_has_no_row_number_window(spark, data_dir):
     assert "EvalPython" not in plan
 
 
-def test_export_never_replaces_a_foreign_folder(spark, data_dir):
-    import tempfile
-
-    import pytest
-
-    from retainwise.sources.export import write_ranked_csv
-    foreign = tempfile.mkdtemp(prefix="not-an-export-")
-    open(os.path.join(foreign, "keep.txt"), "w").write("made up for the test")
-    listed = tj.outreach_list(spark, data_dir)
-    with pytest.raises(FileExistsError):
-        write_ranked_csv(listed, foreign)
-    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+def test_export_leaves_other_files_of_its_folder_alone(spark):
+    folder = tempfile.mkdtemp(prefix="not-only-an-export-")
+    with open(os.path.join(folder, "keep.txt"), "w") as kept:
+        kept.write("made up for the test")
+    rows = spark.range(1, 5001).select((F.lit(5001) - F.col("id")).alias("member_id"), F.col("id").alias("rank"))
+    for _ in range(2):
+        read = write_ranked_csv(rows.repartition(7), folder)
+    lines = open(os.path.join(folder, FILE_NAME)).read().splitlines()
+    assert lines == ["member_id,rank"] + [f"{5001 - i},{i}" for i in range(1, 5001)]
+    assert read.count() == 5000
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["keep.txt", FILE_NAME]
+    assert open(os.path.join(folder, "keep.txt")).read() == "made up for the test"
+
+
+def test_export_of_an_empty_list_is_a_header(spark):
+    folder = tempfile.mkdtemp(prefix="empty-export-")
+    assert write_ranked_csv(spark.range(0).select("id", F.col("id").alias("rank")), folder).count() == 0
+    assert open(os.path.join(folder, FILE_NAME)).read() == "id,rank\n"
