@@ -9,7 +9,6 @@ and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retainwise.operators import features as feat
 from retainwise.session import prepare

@@ -1,6 +1,5 @@
 """Streaming jobs equal their batch definitions, and survive a stop and restart."""
 
-import datetime as dt
 import os
 import tempfile
 
