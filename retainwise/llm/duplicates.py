@@ -1,19 +1,16 @@
 """Groups of nearly equal documents, found with a forest of MinHash orders.
 
 A document is the set of its five-word shingles.  Documents with equal sets are
-one from the start.  For the others, sixteen trees each keep eight MinHash values;
-documents that begin alike in a tree form a region, at depths of two, four and
-eight values.  Candidates are
-
-* every document with the most central one of its region, the one that shares its
-  values with most others.  Copies of a text differ from each other more than from
-  the text itself, so this links large groups with one pair per document;
-* the neighbours with the longest common prefix in each tree's order, and the centres
-  of the deeper regions, where these are not connected yet.  Dense regions are ordered
-  at a greater depth.
-
-Candidates whose signatures agree far less than the limit demands are left out, and
-all others are confirmed on their full shingle sets.
+one from the start.  For the others, sixteen trees each keep eight MinHash values.
+Documents that begin with the same two values in a tree form a region; two documents
+at the limit share a region in at least one tree, but for about one pair in 500,000.
+
+* Every document is compared with the most central one of its region, the one that
+  shares its values with most others.  Copies of a text differ from each other more
+  than from the text itself, so this links large groups with one pair per document.
+* Then all documents of a region that are not connected yet are compared with each
+  other, first by signature, then on their full shingle sets.  Pages that share a
+  template are told apart by this, however many they are.
 """
 
 from __future__ import annotations
@@ -25,20 +22,22 @@ from pyspark.sql import functions as F
 
 from retainwise.llm import frames
 from retainwise.llm.components import connected_components
-from retainwise.llm.words import NON_SPACE, mix, sequence_hashes, tokenize
+from retainwise.llm.words import NON_SPACE, blocks, mix, sequence_hashes, tokenize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 TREES, DEPTH = 16, 8
-LEVELS = (2, 4, 8)
+LEVELS = (2, 4)
 # Share of equal MinHash values below which a pair cannot reach the limit
 # (five standard errors under it).
 MIN_AGREEMENT = 0.56
-# Documents that are ordered together; a denser region is ordered at its next level.
-REGION_DOCUMENTS = 512
+# Documents of a region on each side of one comparison; larger regions take several.
+SIDE_DOCUMENTS = 2048
+# Rows that one task compares at a time, and pairs whose signatures it holds.
+TASK_ROWS, TASK_PAIRS = 8192, 1 << 17
 
 _SKETCH = ("struct<size: bigint, low: bigint, high: bigint, signature: binary, "
-           "regions: array<struct<k2: bigint, k4: bigint, k8: bigint>>>")
+           "regions: array<struct<k2: bigint, k4: bigint>>>")
 
 
 def _shingles(texts: pa.Array):
@@ -80,7 +79,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
             for k in range(level):
                 total = mix(total * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
             keys.append(total.view(np.int64).ravel())
-        regions = pa.StructArray.from_arrays([pa.array(k) for k in keys], ["k2", "k4", "k8"])
+        regions = pa.StructArray.from_arrays([pa.array(k) for k in keys], ["k2", "k4"])
         ends = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * TREES)
         signature = pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary())
         rows.append(pa.StructArray.from_arrays(
@@ -88,7 +87,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
              pa.ListArray.from_arrays(ends, regions)], ["size", "low", "high", "signature", "regions"]))
     if rows:
         return pa.concat_arrays(rows)
-    region = pa.struct([(k, pa.int64()) for k in ("k2", "k4", "k8")])
+    region = pa.struct([(k, pa.int64()) for k in ("k2", "k4")])
     return pa.array([], pa.struct([("size", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
                                    ("signature", pa.binary()), ("regions", pa.list_(region))]))
 
@@ -125,7 +124,7 @@ def _ordered(a: str, b: str) -> list[Column]:
 
 
 def _with_centrality(sketches: DataFrame) -> DataFrame:
-    """(doc, k2, k4, k8, score) for each tree in which a document's region has company."""
+    """(doc, k2, n2, k4, n4, score) for each tree in which a document's region has company."""
     places = sketches.select("doc", F.inline("regions"))
     shared = places.groupBy("k2").agg(F.count("*").alias("n2")).where("n2 > 1")
     places = places.join(shared, "k2").checkpoint()
@@ -135,24 +134,112 @@ def _with_centrality(sketches: DataFrame) -> DataFrame:
     return places.join(scores, "doc").checkpoint()
 
 
-def _centre_pairs(places: DataFrame, level: str) -> DataFrame:
+def _centre_pairs(places: DataFrame) -> DataFrame:
     """Every document with the most central one of its region."""
-    centres = places.groupBy(level).agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"))).alias("top"))
-    return (places.join(centres, level).withColumn("centre", -F.col("top.minus")).where("doc != centre")
+    centres = places.groupBy("k2").agg(F.max(F.struct("score", (-F.col("doc")).alias("minus"))).alias("top"))
+    return (places.join(centres, "k2").withColumn("centre", -F.col("top.minus")).where("doc != centre")
             .select(*_ordered("doc", "centre")).distinct())
 
 
-def _neighbour_pairs(places: DataFrame) -> DataFrame:
-    """Documents that stand next to each other, or next but one, in a tree's order."""
-    sizes = places.groupBy("k8").agg(F.count("*").alias("n8"))
-    part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n8") / REGION_DOCUMENTS))
-    region = (F.when(F.col("n2") <= REGION_DOCUMENTS, F.col("k2")).when(F.col("n4") <= REGION_DOCUMENTS, F.col("k4"))
-              .otherwise(F.xxhash64("k8", part)))
-    order = Window.partitionBy("region").orderBy("k4", "k8", "doc")
-    near = places.join(sizes, "k8").withColumn("region", region).select(
-        "doc", F.array(F.lag("doc", 1).over(order), F.lag("doc", 2).over(order)).alias("before"))
-    near = near.select("doc", F.explode("before").alias("near"))
-    return near.where("near is not null and near != doc").select(*_ordered("doc", "near")).distinct()
+def _sides(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """(task_group, k2, doc, component, side) of all comparisons between unconnected documents.
+
+    A region's guests are the documents outside its centre's component.  They (side 2)
+    are compared with the whole region: its centre's component (side 0) and the guests
+    (side 1).
+    """
+    places = (places.select("doc", "k2", "n2", "score").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+              .withColumn("component", F.coalesce("component", "doc")))
+    main = places.groupBy("k2").agg(F.max_by("component", F.struct("score", -F.col("doc"))).alias("main"))
+    places = places.join(main, "k2").withColumn("guest", F.col("component") != F.col("main"))
+    guests = places.where("guest").groupBy("k2").agg(F.count("*").alias("n_guests"))
+    places = places.join(guests, "k2")
+
+    def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str, side: Column) -> DataFrame:
+        parts = [F.ceil(F.col(c) / SIDE_DOCUMENTS) for c in (own_count, other_count)]
+        return (rows.withColumn(own, F.pmod(F.xxhash64("doc"), parts[0]))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), parts[1] - 1)))
+                .select(F.xxhash64("k2", "seat", "visit").alias("task_group"), "k2", "doc", "component",
+                        side.alias("side")))
+    return (dealt(places, "seat", "n2", "visit", "n_guests", F.col("guest").cast("int"))
+            .unionByName(dealt(places.where("guest"), "visit", "n_guests", "seat", "n2", F.lit(2))).checkpoint())
+
+
+def _in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows by group and side; each guest's row, and the first row and number of those to compare it with."""
+    rows = rows.take(np.lexsort((np.asarray(rows["side"]), np.asarray(rows["task_group"])))).combine_chunks()
+    group, side = np.asarray(rows["task_group"]), np.asarray(rows["side"])
+    guests = np.flatnonzero(side == 2)
+    first, seats = np.searchsorted(group, group[guests]), np.concatenate([[0], np.cumsum(side < 2)])
+    return rows, guests, first, seats[guests] - seats[first]
+
+
+def _likely(rows: pa.Table) -> pa.Table:
+    """The rows whose signature agrees with that of an unconnected document on the other side."""
+    rows, guests, first, counts = _in_order(rows)
+    doc, component, side, k2 = (np.asarray(rows[c]) for c in ("doc", "component", "side", "k2"))
+    signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    trees = np.asarray(rows["trees"].combine_chunks().flatten()).reshape(len(rows), -1)
+    found = np.zeros(len(rows), bool)
+    for some in blocks(np.concatenate([[0], np.cumsum(counts)]), TASK_PAIRS):
+        some = slice(some.start, some.stop)
+        n = counts[some]
+        a = np.repeat(guests[some], n)
+        b = np.arange(n.sum()) + np.repeat(first[some] - (np.cumsum(n) - n), n)
+        new = (component[a] != component[b]) & ((side[b] == 0) | (doc[a] < doc[b]))
+        a, b = a[new], b[new]
+        near = (signature[a] == signature[b]).mean(axis=1) >= MIN_AGREEMENT
+        a, b = a[near], b[near]
+        # a pair that shares several regions is compared in the first
+        here = trees[a, (trees[a] == trees[b]).argmax(axis=1)] == k2[a]
+        found[a[here]] = found[b[here]] = True
+    return rows.filter(pa.array(found)).select(["task_group", "doc", "component", "side"])
+
+
+def _linked(rows: pa.Table) -> pa.Table:
+    """Pairs (a, b) of similar documents that connect all components with a similar pair."""
+    rows, guests, first, counts = _in_order(rows)
+    doc, component = np.asarray(rows["doc"]), np.asarray(rows["component"]).copy()
+    sets = rows["shingles"].combine_chunks()
+    sizes = np.asarray(sets.value_lengths()).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    shingles = np.unique(np.asarray(sets.flatten()), return_inverse=True)[1]
+    present, links = np.zeros(len(shingles), bool), []
+    for guest, low, count in zip(guests.tolist(), first.tolist(), counts.tolist(), strict=True):
+        high = low + count
+        if (component[low:high] == component[guest]).all():
+            continue
+        own = shingles[begin[guest]:begin[guest + 1]]
+        present[own] = True
+        common = np.add.reduceat(present[shingles[begin[low]:begin[high]]], begin[low:high] - begin[low], dtype=np.int64)
+        present[own] = False
+        near = 100 * common >= MIN_SIMILARITY_PERCENT * (sizes[guest] + sizes[low:high] - common)
+        for other in (low + np.flatnonzero(near)).tolist():
+            if component[other] != component[guest]:
+                links.append((doc[guest], doc[other]))
+                component[component == component[other]] = component[guest]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _by_task(rows: DataFrame, n_rows: int) -> DataFrame:
+    return rows.groupBy(F.pmod("task_group", F.lit(-(-n_rows // TASK_ROWS) or 1)))
+
+
+def _further_links(places: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components of `groups` that hold similar documents."""
+    sides = _sides(places, groups)
+    signed = sketches.select("doc", "signature", F.transform("regions", lambda r: r["k2"]).alias("trees"))
+    likely = _by_task(sides.join(signed, "doc"), sides.count()).applyInArrow(
+        _likely, "task_group bigint, doc bigint, component bigint, side int").checkpoint()
+    involved = likely.select("doc").distinct().checkpoint()
+    sets = _sets_of(involved, texts)
+    return _by_task(likely.join(sets, "doc"), likely.count()).applyInArrow(_linked, "a bigint, b bigint").checkpoint()
+
+
+def _sets_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (texts.join(frames.broadcast_keys(docs), "doc", "left_semi")
+            .select("doc", _column(_shingle_sets, "array<bigint>", "text").alias("shingles")).checkpoint())
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,7 +250,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     likely = (signed.withColumn("agreement", _column(_agreement, "double", "signature_a", "signature_b"))
               .where(F.col("agreement") >= MIN_AGREEMENT).select("a", "b").checkpoint())
     involved = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
-    sets = texts.join(frames.broadcast_keys(involved), "doc", "left_semi").select("doc", _column(_shingle_sets, "array<bigint>", "text").alias("shingles")).checkpoint()
+    sets = _sets_of(involved, texts)
     both = likely
     for side in ("a", "b"):
         both = both.join(sets.select(F.col("doc").alias(side), F.col("shingles").alias("set_" + side)), side)
@@ -189,10 +276,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = sketched.join(alike.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
     firsts = firsts.select("doc", "signature", "regions").checkpoint()
     places = _with_centrality(firsts)
-    links = _confirmed(_centre_pairs(places, "k2"), firsts, texts)
+    links = _confirmed(_centre_pairs(places), firsts, texts)
     groups = connected_components(links)
-    more = _neighbour_pairs(places).unionByName(_centre_pairs(places, "k4")).unionByName(_centre_pairs(places, "k8"))
-    further = _confirmed(_unconnected(more.distinct(), groups), firsts, texts)
+    further = _further_links(places, groups, firsts, texts)
     if further.count():
         groups = connected_components(links.unionByName(further))
     members = alike.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
@@ -204,14 +290,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _unconnected(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different groups."""
-    for side in ("a", "b"):
-        named = groups.select(F.col("node").alias(side), F.col("component").alias("group_" + side))
-        pairs = pairs.join(named, side, "left").withColumn("group_" + side, F.coalesce("group_" + side, side))
-    return pairs.where("group_a != group_b").select("a", "b")
-
-
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     frames.ready(spark)

@@ -106,6 +106,21 @@ def test_near_duplicates_against_brute_force(spark, corpus):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("side_documents", [duplicates.SIDE_DOCUMENTS, 64])
+def test_near_duplicates_within_a_template(corpus, monkeypatch, side_documents):
+    monkeypatch.setattr(duplicates, "SIDE_DOCUMENTS", side_documents)
+    template = [f"t{i}" for i in range(724)]
+    texts = []
+    # made-up pages: 720 template shingles of 1000 in all pairs, 760 or 740 with the partner
+    for pair in range(150):
+        shared = 40 if pair % 3 else 20
+        own = (1000 - 720 - shared) // 2
+        texts += [" ".join(template + [f"s{pair}.{i}" for i in range(shared)]
+                           + [f"o{pair}.{page}.{i}" for i in range(own)]) for page in range(2)]
+    found = {r.doc_id: r.component_id for r in duplicates.near_duplicates(corpus(texts)).collect()}
+    assert found == {i: i - i % 2 if i // 2 % 3 else i for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("job,label,least", [(toxicity.score_documents, "toxic", 0.9),
                                              (quality.score_documents, "quality", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
