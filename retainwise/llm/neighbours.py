@@ -34,7 +34,7 @@ class BlockIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 7):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.keys = ids, vectors, np.unique(ids)
         directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
         self.directions = directions
         values = vectors @ directions
@@ -45,13 +45,13 @@ class BlockIndex:
         self.first_radius = max(float(spread) / 8, 1e-9)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and distances of the k nearest vectors found, nearest first, ties by key."""
+        """The k nearest keys and their least distances, nearest first, ties by key."""
         centre, size = query @ self.directions, len(self.ids)
         counts = np.zeros(size, np.int32)
         distances = np.full(size, np.inf)
         open_ = self.ids != query_id
         low = high = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre, strict=True)])
-        radius, wanted = self.first_radius, min(k, int(open_.sum()))
+        radius, wanted = self.first_radius, min(k, int((self.keys != query_id).sum()))
         while wanted:
             half = WIDTH * radius / 2
             wider_low = np.array([np.searchsorted(r, c - half) for r, c in zip(self.sorted, centre, strict=True)])
@@ -65,11 +65,12 @@ class BlockIndex:
             new = np.flatnonzero(open_ & (counts >= COLLISION_SHARE * PROJECTIONS))
             open_[new] = False
             distances[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-            if (distances <= radius).sum() >= wanted or not open_[self.ids != query_id].any():
+            if len(np.unique(self.ids[distances <= radius])) >= wanted or not open_[self.ids != query_id].any():
                 break
             radius *= GROWTH
         found = np.flatnonzero(np.isfinite(distances))
-        found = found[np.lexsort((self.ids[found], distances[found]))][:k]
+        found = found[np.lexsort((self.ids[found], distances[found]))]
+        found = found[np.sort(np.unique(self.ids[found], return_index=True)[1])][:k]
         return self.ids[found], distances[found]
 
 
@@ -99,10 +100,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     n_blocks, n_parts = (max(1, -(-df.count() // size))
                          for df, size in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
 
+    # repeated rows would only fill blocks; one key's different vectors are dealt to many
+    vectors, queries = (df.dropDuplicates(["vec_id", "embedding"]) for df in (vectors, queries))
+
     def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         """Each row in one of its own blocks, copied to every block of the other side."""
         return (df.withColumn("length", F.size("embedding"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
+                .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long")))))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:

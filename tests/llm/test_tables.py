@@ -27,6 +27,19 @@ def test_recall_of_nearest_vectors(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_repeated_keys_take_one_place_among_the_nearest(spark):
+    frames.ready(spark)
+    points = np.random.default_rng(3).standard_normal((40, 4))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] * 2
+    rows += [(1, (points[0] + 0.001 * n).tolist()) for n in range(1, 30)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    least = {}
+    for i, p in rows:
+        least[i] = min(least.get(i, np.inf), float(np.linalg.norm(np.array(p) - points[0])))
+    assert [r.vec_id for r in found] == sorted(set(least) - {0}, key=least.get)[:10]
+
+
 def test_url_rules_and_learned_templates(spark):
     frames.ready(spark)
     rules = {"good.org/": "allow", "bad.com/ads/": "block", "bad.com/ads/ok": "allow"}
