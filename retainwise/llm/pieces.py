@@ -3,8 +3,10 @@
 A text is segmented by merging neighbouring pieces, best-ranked merge first.
 With dropout, each candidate merge that comes up is skipped with a given
 probability, decided by a keyed hash, so that a word gets different pieces in
-different places while the same seed always gives the same result.  All words of
-a length are merged side by side, one agenda step at a time.
+different places while the same seed always gives the same result.  The hash takes
+the document's key and the word's place in it.  Equal words without a skipped merge
+are merged once.  All words of a length are merged side by side, one agenda step at
+a time.
 
 Characters without a piece are written as bytes, and so is the character that
 stands for a space inside pieces; every segmentation therefore decodes to exactly
@@ -30,12 +32,10 @@ SPACE = "▁"
 NO_MERGE = np.iinfo(np.int32).max
 # Marks a symbol that was merged into the one before it.
 GONE = -2
-# Different segmentations that a word can get under one seed.
-VARIANTS = 8
 # Longer runs of characters that might all merge are cut at this length.
 LONGEST_RUN = 4096
 DROPOUT = 0.1
-# Text in which equal words are merged once only.
+# Text in which equal words are merged once, where no merge is skipped.
 BLOCK_BYTES = 1 << 20
 
 
@@ -48,6 +48,22 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
 
 
+def _skips(keys: np.ndarray, step: int, dropout: float) -> np.ndarray:
+    """Whether each word skips the merge that comes up at this step."""
+    return (mix(keys + np.uint64(step)) >> np.uint64(32)) < np.uint64(int(dropout * 2**32))
+
+
+def _skips_any(keys: np.ndarray, merges: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether each word skips one of its first `merges` steps."""
+    found, step = np.zeros(len(keys), bool), 1
+    live = np.flatnonzero(merges >= step)
+    while len(live):
+        found[live] = _skips(keys[live], step, dropout)
+        step += 1
+        live = live[~found[live] & (merges[live] >= step)]
+    return found
+
+
 @dataclass
 class Vocabulary:
     """A piece model as lookup tables; built on the driver from the model file."""
@@ -129,7 +145,7 @@ class Vocabulary:
         following = np.tile(np.arange(1, size + 1), (rows, 1)) + np.arange(0, rows * size, size)[:, None]
         before = following - 2
         flat, merged, ranks, following, before = (x.reshape(-1) for x in (symbols, merged, agenda, following, before))
-        limit, step, going = np.uint64(int(dropout * 2**32)), 0, np.arange(rows)
+        step, going = 0, np.arange(rows)
         while len(going):
             first = going * size
             at = first + (agenda if len(going) == rows else agenda[going]).argmin(axis=1)
@@ -137,7 +153,7 @@ class Vocabulary:
             going, at, first = going[some], at[some], first[some]
             step += 1
             if dropout:
-                skipped = (mix(keys[going] + np.uint64(step)) >> np.uint64(32)) < limit
+                skipped = _skips(keys[going], step, dropout)
                 ranks[at[skipped]] = NO_MERGE
                 at, first = at[~skipped], first[~skipped]
             right = following[at]
@@ -156,19 +172,21 @@ class Vocabulary:
         merged[left] = found = self.candidates(symbols[left], np.where(right >= 0, symbols[right], -1))
         ranks[left] = self._ranked(found)
 
-    def encode(self, texts: pa.Array, seed: int, dropout: float) -> pa.Array:
-        """Piece ids of each text; null for null."""
+    def encode(self, texts: pa.Array, seed: int, dropout: float, documents: np.ndarray | None = None) -> pa.Array:
+        """Piece ids of each text; null for null.  Texts with different `documents` keys (int64) vary differently."""
+        documents = np.zeros(len(texts), np.int64) if documents is None else documents
+        documents = mix(documents.astype(np.int64).view(np.uint64) ^ mix(np.array([seed % 2**64], np.uint64)))
         data, offsets = text_buffers(texts)
         parts, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for rows in blocks(offsets, BLOCK_BYTES):
-            ids, sizes = self._encode_block(data, offsets[rows.start:rows.stop + 1], seed, dropout)
+            ids, sizes = self._encode_block(data, offsets[rows.start:rows.stop + 1], documents[rows], dropout)
             parts.append(ids)
             counts.append(sizes)
         ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)), mask=texts.is_null()) \
             if texts.null_count else pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
 
-    def _encode_block(self, data: np.ndarray, bounds: np.ndarray, seed: int, dropout: float):
+    def _encode_block(self, data: np.ndarray, bounds: np.ndarray, documents: np.ndarray, dropout: float):
         codes, first = _characters(data, bounds)
         if not len(codes):
             return np.zeros(0, np.int32), np.zeros(len(bounds) - 1, np.int64)
@@ -183,19 +201,22 @@ class Vocabulary:
             starts = np.flatnonzero(begins)
             lengths = np.diff(np.concatenate([starts, [len(codes)]]))
         text = np.searchsorted(first, starts, side="right") - 1
-        place = mix((starts - first[text]).astype(np.uint64) * np.uint64(VARIANTS) + np.uint64(seed % 2**32))
-        keys = _run_hashes(codes, starts, lengths) + (place % np.uint64(VARIANTS)) * np.uint64(0x9E3779B97F4A7C15)
-        _, chosen, word = np.unique(keys if dropout else keys - (place % np.uint64(VARIANTS))
-                                    * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
-        ids, sizes = self._encode_words(codes, starts[chosen], lengths[chosen], keys[chosen], seed, dropout)
+        keys = mix(documents[text] + (starts - first[text]).astype(np.uint64))
+        _, chosen, word = np.unique(_run_hashes(codes, starts, lengths), return_index=True, return_inverse=True)
+        ids, sizes, merges = self._encode_words(codes, starts[chosen], lengths[chosen], keys[chosen], 0.0)
+        varied = np.flatnonzero(_skips_any(keys, merges[word], dropout)) if dropout else []
+        if len(varied):
+            own, own_sizes, _ = self._encode_words(codes, starts[varied], lengths[varied], keys[varied], dropout)
+            word[varied] = len(sizes) + np.arange(len(varied))
+            ids, sizes = np.concatenate([ids, own]), np.concatenate([sizes, own_sizes])
         begin = np.cumsum(sizes) - sizes
         counts = sizes[word]
         at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(begin[word], counts)
         per_text = np.bincount(text, counts, minlength=len(bounds) - 1).astype(np.int64)
         return ids[at], per_text
 
-    def _encode_words(self, codes, starts, lengths, keys, seed: int, dropout: float):
-        """Pieces of distinct words, one after the other, and the number that each has."""
+    def _encode_words(self, codes, starts, lengths, keys, dropout: float):
+        """Pieces of words, one after the other, the number that each has, and the merges made in each."""
         symbols, owners = [], []
         for length in np.unique(lengths):
             group = np.flatnonzero(lengths == length)
@@ -203,13 +224,14 @@ class Vocabulary:
             start = self.characters[np.minimum(letters, 0x10FFFF)]
             unknown = start < 0
             start = np.where(unknown, -3 - letters.astype(np.int64), start)
-            found = self.merge(start.astype(np.int32), mix(keys[group] ^ np.uint64(seed % 2**64)), dropout)
+            found = self.merge(start.astype(np.int32), keys[group], dropout)
             kept = found != GONE
             symbols.append(found[kept])
             owners.append(np.repeat(group, kept.sum(axis=1)))
         symbols, owners = map(np.concatenate, (symbols, owners))
         order = np.argsort(owners, kind="stable")
         symbols, owners = symbols[order], owners[order]
+        merges = lengths - np.bincount(owners, minlength=len(starts))
         if (symbols < 0).any():
             spelled = {s: self.byte_pieces[list(_character_bytes(-3 - s))]
                        for s in np.unique(symbols[symbols < 0]).tolist()}
@@ -222,7 +244,7 @@ class Vocabulary:
             for symbol, found in spelled.items():
                 here = whole == symbol
                 symbols[here] = found[nth[here]]
-        return symbols.astype(np.int32), np.bincount(owners, minlength=len(starts))
+        return symbols.astype(np.int32), np.bincount(owners, minlength=len(starts)), merges
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that the pieces were made from; null for null."""
@@ -275,10 +297,13 @@ def _run_hashes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 
 
 def encode_pieces(vocabulary: Vocabulary, seed: int = 1, dropout: float = DROPOUT) -> "callable":
-    """A column function: text to piece ids.  Null stays null, an empty text has no pieces."""
+    """A column function: document key (bigint, not null) and text to piece ids.
+
+    Null texts stay null, an empty text has no pieces.
+    """
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts, seed, dropout)
+    def encode(documents: pa.Array, texts: pa.Array) -> pa.Array:
+        return vocabulary.encode(texts, seed, dropout, np.asarray(documents))
     return encode
 
 
@@ -301,6 +326,6 @@ def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None
 
 
 def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    ids = documents.select("doc_id", "text", encode_pieces(vocabulary)("text").alias("pieces"))
+    ids = documents.select("doc_id", "text", encode_pieces(vocabulary)(F.xxhash64("doc_id"), "text").alias("pieces"))
     return ids.select("doc_id", F.size("pieces").alias("n_pieces"),
                       decode_pieces(vocabulary)("pieces").eqNullSafe(F.col("text")).alias("decodes"), "pieces")

@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -37,6 +38,18 @@ def test_dropout_is_seeded_varied_and_lossless(vocabulary, odd_texts):
     assert vocabulary.encode(pa.array([], pa.string()), 1, 0.2).to_pylist() == []
 
 
+def test_every_occurrence_of_a_word_varies_by_itself(vocabulary):
+    text = " ".join(["international"] * 3000)
+    first, second = vocabulary.encode(pa.array([text, text]), 1, 0.3, np.array([1, 2])).to_pylist()
+    assert first != second
+    found = "".join(f"|{i}" if vocabulary.texts[i][:1] != b" " else f" {i}" for i in first).split()
+    assert len(found) == 3000 and len(set(found)) > 20
+    # a word of one merge is split in one place of ten
+    whole = vocabulary.encode(pa.array(["a"]), 1, 0.0).to_pylist()[0]
+    pieces_of_a = vocabulary.encode(pa.array([" ".join("a" * 5000)]), 1, 0.1).to_pylist()[0]
+    assert len(whole) == 1 and 0.08 < 1 - pieces_of_a.count(whole[0]) / 5000 < 0.12
+
+
 def brute_hits(text, items):
     own, hit, found = words(text), set(), set()
     for item, passage in items:
