@@ -6,7 +6,7 @@ already), which reading back takes away.
 
 Prefix sums of the turns' tokens decide where a new window begins.  Every window
 starts with the conversation's system turn, if it came before, and with as many
-of the preceding turns as fit the history budget.  The loss mask covers assistant
+of the preceding turns, from however many windows, as fit the history budget.  The loss mask covers assistant
 texts in the one window where they are new, so that each is learned once.
 
 Everything here is a DataFrame expression; no Python runs on the data.
@@ -14,7 +14,7 @@ Everything here is a DataFrame expression; no Python runs on the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_TOKENS = 1024
@@ -59,6 +59,34 @@ def _spans(turns: Column, budget: Column) -> Column:
     return F.aggregate(turns, start, add, lambda done: done["places"])
 
 
+def _tokens_from(turns: Column, i: Column) -> Column:
+    return F.aggregate(F.slice(turns, i + 1, F.size(turns)), F.lit(0).cast("long"), lambda n, t: n + t["tokens"])
+
+
+def _earlier_turns(parts: DataFrame, history_tokens: int) -> DataFrame:
+    """(earlier_conv, earlier_part, earlier): the turns before each part that fit the history budget.
+
+    They have window -1, and their tokens count back from the part's beginning.
+    """
+    most = max(history_tokens // TURN_TOKENS, 1)
+
+    def last(turns: Column) -> Column:
+        return F.slice(turns, F.greatest(F.size(turns) - most + 1, F.lit(1)), most)
+
+    # a turn that does not fit any more stays, without a long text, to keep out those before it
+    ends = F.filter(last(F.col("turns")), lambda t, i: _tokens_from(last(F.col("turns")), i + 1) <= history_tokens)
+    ends = F.transform(ends, lambda t: t.withField("text", F.when(t["tokens"] <= history_tokens, t["text"])))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(-most, -1)
+    found = (parts.select("conv_id", "part", ends.alias("ends"))
+             .select("conv_id", "part", F.flatten(F.collect_list("ends").over(before)).alias("ends"))
+             .select("conv_id", "part", last(F.col("ends")).alias("ends")))
+    placed = F.transform("ends", lambda t, i: F.struct(
+        t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text"), F.lit(-1).alias("window"),
+        (-_tokens_from(F.col("ends"), i)).alias("before")))
+    return found.select(F.col("conv_id").alias("earlier_conv"), F.col("part").alias("earlier_part"),
+                        F.filter(placed, lambda t: -t["before"] <= history_tokens).alias("earlier"))
+
+
 def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
                  history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """Training windows of (conv_id, turn, role, text) rows.
@@ -77,18 +105,24 @@ def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
                  (F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)) + TURN_TOKENS).cast("long")
                  .alias("tokens")).alias("t"))
     grouped = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("t")).alias("turns"))
-    systems = (turns.where(F.col("t.role") == "system").groupBy("conv_id")
-               .agg(F.min("t").alias("system")).withColumnRenamed("conv_id", "system_conv"))
-    known = grouped.join(systems, grouped["conv_id"].eqNullSafe(systems["system_conv"]), "left").drop("system_conv")
+    whole = (turns.groupBy(F.col("conv_id").alias("whole_conv"))
+             .agg(F.min(F.when(F.col("t.role") == "system", F.col("t"))).alias("system"),
+                  F.min("part").alias("first_part"), F.max("part").alias("last_part")))
+    known = grouped.join(whole, grouped["conv_id"].eqNullSafe(whole["whole_conv"])).drop("whole_conv")
+    earlier = _earlier_turns(known.where("first_part < last_part"), history_tokens)
+    known = known.join(earlier, known["conv_id"].eqNullSafe(earlier["earlier_conv"])
+                       & (known["part"] == earlier["earlier_part"]), "left")
     budget = F.greatest(window_tokens - history_tokens - F.coalesce("system.tokens", F.lit(0)), F.lit(1))
     placed = known.withColumn("places", _spans(F.col("turns"), budget)).withColumn(
         "turns", F.transform("turns", lambda t, i: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text"), F.get("places", i)["window"].alias("window"), F.get("places", i)["before"].alias("before"))))
+    placed = placed.withColumn("turns", F.concat(
+        F.coalesce("earlier", F.array().cast(placed.schema["turns"].dataType)), "turns"))
     numbers = F.sequence(F.lit(0), F.element_at("places", -1)["window"])
     windows = placed.select("conv_id", "part", "turns", "system", F.explode(numbers).alias("window"))
     own = F.filter("turns", lambda t: t["window"] == F.col("window"))
     windows = windows.withColumn("own", own)
     opened = F.get("own", F.lit(0))["before"]
-    windows = windows.withColumn("history", F.filter("turns", lambda t: (t["window"] == F.col("window") - 1)
+    windows = windows.withColumn("history", F.filter("turns", lambda t: (t["window"] < F.col("window"))
                                                      & (opened - t["before"] <= history_tokens)))
     return _formatted(windows)
 

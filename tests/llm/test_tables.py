@@ -76,3 +76,22 @@ def test_chat_windows_keep_every_turn_once(spark):
     assert len(first) > 3 and all(w.turns[0].text == "be kind" for w in first)
     assert all(w.n_repeated > 1 for w in first[1:])
     assert chats.chat_windows(table.limit(0)).count() == 0
+
+
+def test_chat_history_fills_its_budget_from_all_earlier_turns(spark):
+    # Made-up chats: long turns with windows of their own between short ones; numbered one by one, and with gaps.
+    frames.ready(spark)
+    sizes = [(150, 60)[i % 2] if i % 11 == 0 else 5 + i % 4 for i in range(600)]
+    rows = [(step, i * step, "user", "w " * n) for step in (1, 100) for i, n in enumerate(sizes)]
+    windows = chats.chat_windows(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"),
+                                 window_tokens=200, history_tokens=90)
+    windows = windows.withColumn("n", F.size(chats.read_turns(F.col("text")))).orderBy("conv_id", "part", "window")
+    for conversation in (1, 100):
+        at = 0
+        for window in windows.where(F.col("conv_id") == conversation).collect():
+            fits = 0
+            while fits < at and sum(n + chats.TURN_TOKENS for n in sizes[at - fits - 1:at]) <= 90:
+                fits += 1
+            assert window.n_repeated == fits
+            at += window.n - window.n_repeated
+        assert at == len(sizes)
