@@ -103,20 +103,19 @@ class LicenseScanner:
     def _notice_places(self, block: Words, patterns: list, found: list[dict]) -> None:
         joined, starts = _spaced(block)
         for notice, pattern in zip(self.notices, patterns, strict=True):
-            places = sorted({at - offset for offset, piece in notice.pieces() for at in _find_all(joined, piece)})
+            # a notice stands in the text that holds its unchanged piece, even if its own start is missing there
+            places = sorted({(int(np.searchsorted(starts, at, side="right")) - 1, at - offset)
+                             for offset, piece in notice.pieces() for at in _find_all(joined, piece)})
             done = -1
-            for place in places:
-                text = int(np.searchsorted(starts, max(place, 0), side="right")) - 1
-                for text in {text, min(text + 1, len(starts) - 2)}:   # the piece may stand after a text's end
-                    low = max(place - notice.edits, int(starts[text]), done)
-                    high = min(place + len(notice.text) + notice.edits, int(starts[text + 1]))
-                    match = pattern.search(joined[low:high].decode("latin-1")) if high > low else None
-                    if match:
-                        done = low + match.end()
-                        found[text]["notices"].append(
-                            self._notice_hit(notice, match, joined[starts[text]:low + match.start()],
-                                             joined[low + match.start():done]))
-                        break
+            for text, place in places:
+                low = max(place - notice.edits, int(starts[text]), done)
+                high = min(place + len(notice.text) + notice.edits, int(starts[text + 1]))
+                match = pattern.search(joined[low:high].decode("latin-1")) if high > low else None
+                if match:
+                    done = low + match.end()
+                    found[text]["notices"].append(
+                        self._notice_hit(notice, match, joined[starts[text]:low + match.start()],
+                                         joined[low + match.start():done]))
 
     @staticmethod
     def _notice_hit(notice: Notice, match: "regex.Match", before: bytes, own: bytes) -> dict:

@@ -56,15 +56,18 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
                             F.struct("doc_id", "at").alias("place")).checkpoint()
     found = boilerplate(lines, min_sites)
     removed = (lines.join(found, "line").where(F.col("place") != F.col("keeper"))
-               .groupBy(F.col("place.doc_id").alias("removed_doc")).agg(F.collect_set("place.at").alias("removed_at")))
+               .groupBy(F.col("place.doc_id").alias("removed_doc"))
+               .agg(F.collect_set(F.xxhash64("place.at", "line")).alias("removed_lines")))
     joined = documents.join(removed, documents["doc_id"] == removed["removed_doc"], "left")
-    gone = removed["removed_at"]
-    rest = F.filter(_lines(documents["text"]), lambda _, i: ~F.array_contains(gone, i))
+    gone = removed["removed_lines"]
+    # by place and content, because rows that share a key hold different lines at the same place
+    rest = F.filter(_lines(documents["text"]), lambda line, i: ~F.array_contains(gone, F.xxhash64(i, F.xxhash64(line))))
     text = F.when(gone.isNull(), documents["text"]).otherwise(F.array_join(rest, "\n"))
     columns = [text.alias(c) if c == "text" else documents[c]
                for c in documents.columns if c not in ("n_lines", "n_removed")]
     return joined.select(*columns, F.coalesce(F.size(_lines(documents["text"])), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"))
+                         F.when(gone.isNull() | documents["text"].isNull(), 0)
+                         .otherwise(F.size(_lines(documents["text"])) - F.size(rest)).alias("n_removed"))
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
