@@ -8,6 +8,9 @@ that day touched, from all contributions so far, and stores them as a new
 version keyed by member id.  Members without new rows are left untouched.
 Contributions combine by sums and maxima, so merging several days in one
 call gives the same table as merging them one by one in order.
+
+A merge is logged once its features are written.  A merge that was interrupted
+earlier is not in the log, so the next one starts from the day before it.
 """
 
 from __future__ import annotations
@@ -44,6 +47,10 @@ class DailyFeatureMerge:
     def features_dir(self) -> str:
         return f"{self.store_dir}/features"
 
+    @property
+    def finished_dir(self) -> str:
+        return f"{self.store_dir}/finished"
+
     def _newest(self, folder: str, partition: str):
         try:
             return self.spark.read.parquet(folder).agg(F.max(partition)).first()[0]
@@ -51,8 +58,8 @@ class DailyFeatureMerge:
             return None
 
     def last_day(self) -> dt.date | None:
-        """The last day merged so far."""
-        return self._newest(self.contributions_dir, "day")
+        """The last day of all finished merges."""
+        return self._newest(self.finished_dir, "last_day")
 
     def merge(self, app: DataFrame, claims: DataFrame, web: DataFrame,
               days: Sequence[dt.date] | None = None, since: dt.date | None = None) -> None:
@@ -83,6 +90,8 @@ class DailyFeatureMerge:
         rows_out = features_from_state(touched, state, self.as_of).join(updated, "member_id", "left")
         (rows_out.select(*MERGED_COLUMNS).write.mode("overwrite")
          .parquet(f"{self.features_dir}/version={version}"))
+        (contributions.agg(F.max("day").alias("last_day")).write.mode("overwrite")
+         .parquet(f"{self.finished_dir}/version={version}"))
 
     def table(self) -> DataFrame:
         """Every member with its newest stored features; defaults and null date otherwise."""

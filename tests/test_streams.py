@@ -7,6 +7,7 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -131,6 +132,30 @@ def test_repeating_an_early_day_keeps_a_merge_of_all_days(spark, small_dir):
     assert normalise(merge.table().toPandas()) == first
 
 
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_an_interrupted_merge_is_made_up_for(spark, small_dir, monkeypatch, finished_writes):
+    logs = [read(spark, small_dir) for read in (tables.app_usage, tables.claims, tables.web_visits)]
+    first_days = [log.where("received_at < '2025-03-01'") for log in logs]
+    titles = fj.train_risk_titles(spark, small_dir).checkpoint()
+    merge = DailyFeatureMerge(spark, tables.members(spark, small_dir), titles, tempfile.mkdtemp(prefix="merge-"))
+    merge.merge(*first_days)
+    write, done = DataFrameWriter.parquet, []
+
+    def interrupted(writer, path, *args, **kwargs):
+        if len(done) == finished_writes:
+            raise InterruptedError(path)
+        done.append(path)
+        write(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", interrupted)
+        with pytest.raises(InterruptedError):
+            merge.merge(*logs, since=merge.last_day())
+    merge.merge(*logs, since=merge.last_day())
+    assert normalise(merge.table().drop("updated_on").toPandas()) == normalise(
+        _batch_features(spark, small_dir).toPandas())
+
+
 def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     tables.app_usage(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "app_usage.parquet"))
     got = sj.daily_active_members(spark, str(tmp_path)).toPandas()
