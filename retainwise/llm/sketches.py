@@ -172,11 +172,11 @@ def with_next(documents: DataFrame) -> DataFrame:
     ranks = global_rank(rows.select("doc_id", "mark").distinct(), [F.asc_nulls_first("doc_id"), F.asc("mark")])
     count = ranks.count()
     ranks = frames.broadcast_keys(ranks.select(F.col("doc_id").alias("key"), F.col("mark").alias("key_mark"), "rank"))
-    placed = (rows.join(ranks, F.col("doc_id").eqNullSafe(F.col("key")) & (F.col("mark") == F.col("key_mark")))
-              .groupBy("rank").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"),
-                                   F.count("*").alias("copies")))
-    following = placed.select(F.when(F.col("rank") == 1, count).otherwise(F.col("rank") - 1).alias("rank"),
-                              F.col("text").alias("next_text"))
+    ranked = rows.join(ranks, F.col("doc_id").eqNullSafe(F.col("key")) & (F.col("mark") == F.col("key_mark")))
+    placed = ranked.groupBy("rank").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"),
+                                        F.count("*").alias("copies"))
+    before = F.when(F.col("rank") == 1, count).otherwise(F.col("rank") - 1)
+    following = ranked.groupBy(before.alias("rank")).agg(F.first("text").alias("next_text"))
     return placed.join(following, "rank").select("doc_id", "text", "next_text", "copies")
 
 
