@@ -22,9 +22,9 @@ from retainwise.operators.ranking import global_rank
 
 # Cells in each of a sketch's three rows: of the fingerprint, and of the sketches tried one after the other.
 CELLS = 8
-SIZES = (CELLS, 32, 256)
+SIZES = (CELLS, 16, 64, 256)
 # Hashes of the longer version in one share, on average.
-SHARE = 5
+SHARE = 8
 # The lowest bits of a hash check the others: a mixture of several hashes is not taken for one.
 _CHECK_BITS = 20
 _ROW_BITS = 8
