@@ -1,11 +1,14 @@
 """Nearest vectors by query-aware collision counting.
 
 The vectors are dealt into blocks.  A block's index is one sorted array per random
-projection.  A query opens a window around its own value in every array and counts
-how often each vector falls inside.  Vectors counted often enough are compared with
-the query exactly.  While fewer than k of them lie within the current radius, all
-windows widen (virtual rehashing: the same arrays serve every radius).  Windows can
-widen until they hold the whole block, so no candidate limit applies.
+projection.  A query opens a window around its own value in every array, and vectors
+that lie in enough of the windows are compared with the query exactly.
+
+Every query first searches one block.  While fewer than k vectors are found within
+the current radius, all its windows widen (virtual rehashing: the same arrays serve
+every radius).  The distance of the k-th vector found there bounds what the other
+blocks can add, so they open their windows once, at that radius.  No candidate limit
+applies: a radius can grow until the windows hold the whole block.
 """
 
 from __future__ import annotations
@@ -22,56 +25,87 @@ PROJECTIONS = 60
 # A vector at the radius is inside 82% of the windows on average, one twice as far in 50%.
 WIDTH = 2.7
 COLLISION_SHARE = 0.66
-GROWTH = 1.25
+GROWTH = 1.5
 # Vectors of a block, and queries compared with it in one task.
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 4096
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_INFINITY = float("inf")
 
 
 class BlockIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 7):
-        self.ids, self.vectors, self.keys = ids, vectors, np.unique(ids)
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
-        self.directions = directions
-        values = vectors @ directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(values.T, self.order, axis=1)
+        self.ids, self.vectors = ids, vectors
+        self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
+        values = (vectors @ self.directions).T
+        self.order = np.argsort(values, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(values, self.order, axis=1)
         sample = vectors[:: max(1, len(vectors) // 64)]
         spread = np.sqrt(((sample - sample.mean(axis=0)) ** 2).sum(axis=1).mean())
-        self.first_radius = max(float(spread) / 8, 1e-9)
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest keys and their least distances, nearest first, ties by key."""
-        centre, size = query @ self.directions, len(self.ids)
-        counts = np.zeros(size, np.int32)
-        distances = np.full(size, np.inf)
-        open_ = self.ids != query_id
-        low = high = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre, strict=True)])
-        radius, wanted = self.first_radius, min(k, int((self.keys != query_id).sum()))
-        while wanted:
-            half = WIDTH * radius / 2
-            wider_low = np.array([np.searchsorted(r, c - half) for r, c in zip(self.sorted, centre, strict=True)])
-            wider_high = np.array([np.searchsorted(r, c + half, side="right")
-                                   for r, c in zip(self.sorted, centre, strict=True)])
-            wider_low, wider_high = np.minimum(wider_low, low), np.maximum(wider_high, high)
-            added = [row[a:b] for row, a, b in zip(self.order, wider_low, low, strict=True)]
-            added += [row[a:b] for row, a, b in zip(self.order, high, wider_high, strict=True)]
-            counts += np.bincount(np.concatenate(added), minlength=size)
-            low, high = wider_low, wider_high
-            new = np.flatnonzero(open_ & (counts >= COLLISION_SHARE * PROJECTIONS))
-            open_[new] = False
-            distances[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-            if len(np.unique(self.ids[distances <= radius])) >= wanted or not open_[self.ids != query_id].any():
-                break
-            radius *= GROWTH
-        found = np.flatnonzero(np.isfinite(distances))
-        found = found[np.lexsort((self.ids[found], distances[found]))]
-        found = found[np.sort(np.unique(self.ids[found], return_index=True)[1])][:k]
-        return self.ids[found], distances[found]
+        self.first_radius = max(float(spread) / 4, 1e-9)
+
+    def windows(self, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end position of every query's window, by query and projection."""
+        centres, half = (queries @ self.directions).T, WIDTH * radii / 2
+        ends = [(np.searchsorted(row, c - half), np.searchsorted(row, c + half, side="right"))
+                for row, c in zip(self.sorted, centres, strict=True)]
+        return np.array([low for low, _ in ends]).T, np.array([high for _, high in ends]).T
+
+    def colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Places of the vectors inside enough of one query's windows.
+
+        A window that holds most of the block is counted by the vectors outside it.
+        """
+        size = len(self.ids)
+        wide = 2 * (high - low) > size
+        inside = [row[a:b] for row, a, b in zip(self.order[~wide], low[~wide], high[~wide], strict=True)]
+        outside = [part for row, a, b in zip(self.order[wide], low[wide], high[wide], strict=True)
+                   for part in (row[:a], row[b:])]
+        counts = np.full(size, wide.sum())
+        if inside:
+            counts += np.bincount(np.concatenate(inside), minlength=size)
+        if outside:
+            counts -= np.bincount(np.concatenate(outside), minlength=size)
+        return np.flatnonzero(counts >= COLLISION_SHARE * PROJECTIONS)
+
+    def within(self, query_id: int, query: np.ndarray, low: np.ndarray, high: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest keys among the colliding vectors and their least distances, ties by key."""
+        places = self.colliding(low, high)
+        places = places[self.ids[places] != query_id]
+        apart = self.vectors[places] - query
+        distances, ids = np.sqrt(np.einsum("ij,ij->i", apart, apart)), self.ids[places]
+        order = np.lexsort((ids, distances))
+        first = order[np.sort(np.unique(ids[order], return_index=True)[1])][:k]
+        return ids[first], distances[first]
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int) -> pa.Table:
+        """The k nearest keys of every query; those with an infinite `reach` widen until they have k."""
+        found = {}
+        others = len(np.unique(self.ids)) - np.isin(query_ids, self.ids)
+        radii, open_ = np.where(np.isinf(reach), self.first_radius, reach), np.arange(len(queries))
+        while len(open_):
+            again = []
+            for at, low, high in zip(open_, *self.windows(queries[open_], radii[open_]), strict=True):
+                found[at] = ids, distances = self.within(query_ids[at], queries[at], low, high, k)
+                wanted, everything = min(k, others[at]), (high - low).min() == len(self.ids)
+                if np.isfinite(reach[at]) or everything or wanted == 0:
+                    continue
+                if len(ids) < wanted:
+                    radii[at] *= GROWTH
+                elif distances[wanted - 1] > radii[at]:
+                    radii[at] = distances[wanted - 1]
+                else:
+                    continue
+                again.append(at)
+            open_ = np.array(again, int)
+        sizes = [len(found[at][0]) for at in range(len(queries))]
+        return pa.table({"query_id": np.repeat(query_ids, sizes),
+                         "vec_id": np.concatenate([found[at][0] for at in range(len(queries))]),
+                         "score": np.concatenate([found[at][1] for at in range(len(queries))])})
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -81,10 +115,31 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _usable(vector: Column) -> Column:
     """Whether a vector takes part: present, finite throughout and not all zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < _INFINITY))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _numbers(count: int) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+
+def _search_blocks(vectors: DataFrame, queries: DataFrame, parts: int, k: int) -> DataFrame:
+    """Search each block of `vectors` for the `queries` sent to it, in `parts` tasks a block."""
+    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
+        if not len(block) or not len(asked):
+            return pa.table({"query_id": pa.array([], "int64"), "vec_id": pa.array([], "int64"),
+                             "score": pa.array([], "float64")})
+        index = BlockIndex(np.asarray(block["vec_id"]), _matrix(block["embedding"]))
+        return index.search(np.asarray(asked["vec_id"]), _matrix(asked["embedding"]), np.asarray(asked["reach"]), k)
+
+    keys = ["length", "block", "part"]
+    # new names for the analyser, because both sides may come from one table
+    queries = (queries.withColumn("part", F.pmod(F.xxhash64("embedding", "vec_id"), F.lit(parts)))
+               .select(*[F.col(c).alias(c) for c in ("vec_id", "embedding", "reach", *keys)]))
+    return (vectors.withColumn("part", F.explode(_numbers(parts))).groupBy(*keys)
+            .cogroup(queries.groupBy(*keys)).applyInArrow(search, _FOUND))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k nearest `vectors` of every row of `queries`, both (vec_id, embedding).
 
@@ -97,33 +152,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     columns = ["vec_id", F.col("embedding").cast("array<double>").alias("embedding")]
     vectors, queries = (df.select(*columns).where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
                         for df in (vectors, queries))
-    n_blocks, n_parts = (max(1, -(-df.count() // size))
-                         for df, size in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
+    n_vectors, n_queries = vectors.count(), queries.count()
+    n_blocks = max(1, -(-n_vectors // BLOCK_VECTORS))
 
     # repeated rows would only fill blocks; one key's different vectors are dealt to many
-    vectors, queries = (df.dropDuplicates(["vec_id", "embedding"]) for df in (vectors, queries))
-
-    def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        """Each row in one of its own blocks, copied to every block of the other side."""
-        return (df.withColumn("length", F.size("embedding"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long")))))
-
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        rows = {"query_id": [], "vec_id": [], "score": []}
-        if len(block) and len(asked):
-            index = BlockIndex(np.asarray(block["vec_id"]), _matrix(block["embedding"]))
-            for query_id, query in zip(np.asarray(asked["vec_id"]), _matrix(asked["embedding"]), strict=True):
-                ids, distances = index.nearest(query_id, query, k)
-                rows["query_id"].append(np.full(len(ids), query_id))
-                rows["vec_id"].append(ids)
-                rows["score"].append(distances)
-        kinds = {"query_id": np.int64, "vec_id": np.int64, "score": float}
-        return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *v]).astype(kinds[c]) for c, v in rows.items()})
-
-    keys = ["length", "block", "part"]
-    found = (dealt(vectors, "block", n_blocks, "part", n_parts).groupBy(*keys)
-             .cogroup(dealt(queries, "part", n_parts, "block", n_blocks).groupBy(*keys)).applyInArrow(search, _FOUND))
+    vectors, queries = (df.dropDuplicates(["vec_id", "embedding"]).withColumn("length", F.size("embedding"))
+                        .withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_blocks)))
+                        for df in (vectors, queries))
+    own_parts = max(1, -(-n_queries // (n_blocks * BLOCK_QUERIES)))
+    found = _search_blocks(vectors, queries.withColumn("reach", F.lit(_INFINITY)), own_parts, k)
+    if n_blocks > 1:
+        found = found.checkpoint()
+        # k different keys lie within this distance; the margin covers rounding
+        reach = (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+                 .groupBy(F.col("query_id").alias("vec_id"))
+                 .agg(F.when(F.count(F.lit(1)) >= k, F.max("score") * (1 + 1e-9) + 1e-12).alias("reach")))
+        elsewhere = (queries.join(reach, "vec_id", "left")
+                     .withColumn("reach", F.coalesce("reach", F.lit(_INFINITY)))
+                     .withColumn("other", F.explode(_numbers(n_blocks))).where("other != block")
+                     .drop("block").withColumnRenamed("other", "block"))
+        found = found.unionByName(_search_blocks(vectors, elsewhere, max(1, -(-n_queries // BLOCK_QUERIES)), k))
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -27,6 +27,22 @@ def test_recall_of_nearest_vectors(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_recall_over_several_blocks(spark):
+    frames.ready(spark)
+    random = np.random.default_rng(11)
+    centres = random.standard_normal((30, 24)) * 2
+    vectors = centres[random.integers(0, 30, 14_000)] + random.standard_normal((14_000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert len(vectors) > 3 * neighbours.BLOCK_VECTORS
+    found = neighbours.nearest_vectors(table, table.where("vec_id % 100 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    right = 0
+    for query in range(0, 14_000, 100):
+        distance = np.linalg.norm(vectors - vectors[query], axis=1)
+        distance[query] = np.inf
+        right += len(found[query] & set(np.argsort(distance)[:10]))
+    assert right >= 0.98 * 1400
+
+
 def test_repeated_keys_take_one_place_among_the_nearest(spark):
     frames.ready(spark)
     points = np.random.default_rng(3).standard_normal((40, 4))
