@@ -44,19 +44,6 @@ class BoostedTrees:
                 kept[t + 1] = total
         return np.column_stack([kept[s] for s in stages]) if stages else total
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.margins(rows)))
-
-    def as_row(self) -> dict:
-        return {"features": self.features.ravel().tolist(), "thresholds": self.thresholds.ravel().tolist(),
-                "leaves": self.leaves.ravel().tolist(), "trees": len(self.leaves), "base": float(self.base)}
-
-    @classmethod
-    def from_row(cls, row: dict) -> BoostedTrees:
-        shape = (row["trees"], -1)
-        return cls(np.array(row["features"], np.int64).reshape(shape), np.array(row["thresholds"]).reshape(shape),
-                   np.array(row["leaves"]).reshape(shape), row["base"])
-
 
 def _binned(rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Bin 0 holds missing values, bin k + 1 those above edge k - 1 and up to edge k."""

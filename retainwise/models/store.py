@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from retainwise.models.boosting import BoostedTrees
+from retainwise.models.pair import UpliftModel
 from retainwise.session import shared_dir
 from retainwise.sources.tables import table_path
 
 
+# Bump when stored runs change, so that older ones are not reused.
+RUN_LAYOUT = 2
+
 TRAINING_TABLES = ["members", "app_usage", "web_visits", "claims"]
 
 
@@ -37,7 +41,8 @@ def _input_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int
 
 def run_folder(spark: SparkSession, data_dir: str, settings: dict) -> str:
     """Folder of the training run for these inputs and settings."""
-    key = json.dumps({"data": data_dir.rstrip("/"), "files": _input_files(spark, data_dir), **settings}, sort_keys=True, default=str)
+    key = json.dumps({"layout": RUN_LAYOUT, "data": data_dir.rstrip("/"), "files": _input_files(spark, data_dir),
+                      **settings}, sort_keys=True, default=str)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/retainwise/training/{digest}"
 
@@ -77,7 +82,14 @@ class TrainingRun:
         """Store a table of a few rows."""
         rows.coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
-    def models(self) -> dict[tuple[int, int], BoostedTrees]:
-        """The final model of each arm, by (arm, -1)."""
-        rows = self.table("models").where("fold = -1").collect()
-        return {(row.arm, row.fold): BoostedTrees.from_row(row.asDict()) for row in rows}
+    def write_model(self, model: UpliftModel) -> None:
+        """Store the final pair in a new folder, so that an interrupted run leaves nothing to replace."""
+        name = f"model-{uuid.uuid4().hex}"
+        model.save(self.path(name))
+        self.write("model_folder", self.spark.createDataFrame([(name,)], "name string"))
+
+    def model_path(self) -> str:
+        return self.path(self.table("model_folder").first()["name"])
+
+    def model(self) -> UpliftModel:
+        return UpliftModel.load(self.model_path())

@@ -5,15 +5,18 @@ class-weighted boosted-tree classifier: stayers weigh churners/stayers of the
 whole arm and churners weigh 1, which balances the classes within each arm.
 Uplift is the stay probability if contacted minus the stay probability if not.
 
-Every fit of the training job is one Spark task:
+The training job has three steps:
 
 * tuning: per arm, every grid candidate is cross-validated on three
-  label-balanced folds and scored by ROC-AUC of predicted retention;
+  label-balanced folds and scored by ROC-AUC of predicted retention.  These
+  many small fits are one Spark task each, on a bounded number of members;
 * out-of-fold uplift: five treatment-balanced folds; for each, both arms are
   refitted with the tuned settings on the other folds and score the held-out
   members;
 * final pair: the best candidate of each arm refitted on the whole arm.
 
+The last two steps fit Spark ML's boosted trees on all labelled members.
+
 Folds depend only on the member key and a seed: members are ordered within
 each stratum by a seeded hash, exact positions come from the distributed
 global rank, and fold = position mod k, so fold sizes within a stratum differ
@@ -26,7 +29,9 @@ of a member's uplift is no proof that contact helps or harms that member.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -45,7 +50,8 @@ TUNING_FOLDS = 3
 OOF_FOLDS = 5
 
 # The search space: tree depth, learning rate, number of trees and the leaf
-# regulariser (the L2 penalty on leaf values).
+# regulariser (the L2 penalty on leaf values in tuning, and the least number of
+# members in a leaf of the Spark ML models, which know no such penalty).
 PARAM_GRID = {
     "max_depth": [2, 3, 4],
     "step_size": [0.01, 0.05, 0.1],
@@ -59,12 +65,14 @@ DEFAULT_PARAMS = {"max_depth": 3, "step_size": 0.1, "n_trees": 50, "regularizati
 # Value that stands for a missing feature in ML vectors; no count or rate gets this low.
 MISSING_FEATURE = -1e12
 
-# Labelled members that the arm models are fitted on at most.  With more, a share of
-# them is chosen by key hash.  The rows travel to every fit, about 100 bytes each.
-MAX_FIT_ROWS = 200_000
+# Labelled members that settings are tuned on at most.  With more, a share of them is
+# chosen by key hash.  The rows travel to every tuning fit, about 100 bytes each.
+MAX_TUNING_ROWS = 200_000
+
+# Model fits that share the cluster while each is too small to fill it.
+CONCURRENT_FITS = 12
 
-MODEL_COLUMNS = ("arm int, fold int, trees int, base double, features array<bigint>, thresholds array<double>, "
-                 "leaves array<double>")
+SCORE_COLUMNS = ["p_stay_control", "p_stay_treated", "uplift_score"]
 
 ARMS = {0: "control", 1: "treated"}
 
@@ -114,13 +122,6 @@ def model_input(df: DataFrame, features_col: str = "features") -> DataFrame:
     return df.withColumn(features_col, array_to_vector(filled))
 
 
-def feature_array(features: DataFrame) -> DataFrame:
-    """Scoring rows: the feature table with its seven features as one array."""
-    arr = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
-    rest = [c for c in features.columns if c not in FEATURE_COLUMNS]
-    return features.select(*rest, arr.alias("features"))
-
-
 def class_weights(matrix: DataFrame) -> DataFrame:
     """Per arm: churners, stayers, the stayer weight churners/stayers, churner weight 1."""
     counts = matrix.groupBy("outreach").agg(
@@ -213,7 +214,7 @@ class ArmRows:
                          candidate.step_size, candidate.n_trees, candidate.regularization)
 
 
-def arm_rows(weighted: DataFrame, folds: DataFrame, max_rows: int = MAX_FIT_ROWS) -> dict[int, ArmRows]:
+def arm_rows(weighted: DataFrame, folds: DataFrame, max_rows: int = MAX_TUNING_ROWS) -> dict[int, ArmRows]:
     """The rows to fit on, by arm: all of them, or a share chosen by key hash above `max_rows`."""
     total = weighted.count()
     share = F.pmod(F.xxhash64("member_id", F.lit("fit")), F.lit(1_000_000)) < int(1e6 * max_rows / max(total, 1))
@@ -294,47 +295,41 @@ def fit_arm(rows: DataFrame, candidate: Candidate, what: str,
         cached.unpersist()
 
 
-def fit_models(weighted: DataFrame, folds: DataFrame, best: dict[int, Candidate]) -> dict[tuple[int, int], BoostedTrees]:
-    """For each arm, one model without each fold and one (fold -1) on all rows."""
-    rows = arm_rows(weighted, folds)
+def fit_models(weighted: DataFrame, folds: DataFrame, best: dict[int, Candidate],
+               seed: int = SEED) -> dict[tuple[int, int], GBTClassificationModel]:
+    """For each arm, one model without each fold and one (fold -1) on all its rows."""
+    rows, n = sized(model_input(weighted.join(folds.select("member_id", "fold"), "member_id")))
     fits = [(arm, fold) for arm in ARMS for fold in (-1, *range(OOF_FOLDS))]
+    try:
+        found = rows.select("outreach", "fold", "retained").distinct().collect()
+        for arm, fold in fits:
+            labels = {r.retained for r in found if r.outreach == arm and r.fold != fold}
+            if labels != {0, 1}:
+                raise ValueError(f"the {ARMS[arm]} arm, without fold {fold}, needs members who stayed and members "
+                                 f"who churned; found labels {sorted(labels)}")
+
+        def fit(arm: int, fold: int) -> GBTClassificationModel:
+            chosen = rows.where((F.col("outreach") == arm) & (F.col("fold") != fold))
+            return classifier(best[arm], seed, n).fit(chosen)
+
+        with ThreadPoolExecutor(CONCURRENT_FITS if n < CHECKPOINT_MIN_ROWS else 2) as pool:
+            return dict(zip(fits, pool.map(lambda one: fit(*one), fits), strict=True))
+    finally:
+        rows.unpersist()
 
-    def fit(number: int) -> list[dict]:
-        arm, fold = fits[number]
-        model = rows[arm].fit(best[arm], None if fold < 0 else fold)
-        return [{"arm": arm, "fold": fold, **model.as_row()}]
-    found = _run_fits(weighted.sparkSession, len(fits), fit, MODEL_COLUMNS)
-    return {(row.arm, row.fold): BoostedTrees.from_row(row.asDict()) for row in found}
-
-
-def stay_probabilities(models: dict[tuple[int, int], BoostedTrees], features: str = "features",
-                       fold: Column | None = None) -> Column:
-    """Both arms' stay probabilities, by the models fitted without each row's fold."""
-    @F.arrow_udf("struct<control: double, treated: double>")
-    def score(rows: pa.Array, folds: pa.Array) -> pa.Array:
-        matrix, folds = feature_matrix(rows), np.asarray(folds)
-        found = np.zeros((2, len(matrix)))
-        for own in np.unique(folds):
-            for arm in (0, 1):
-                found[arm, folds == own] = models[arm, int(own)].probabilities(matrix[folds == own])
-        return pa.StructArray.from_arrays([pa.array(found[0]), pa.array(found[1])], ["control", "treated"])
-    return score(features, F.lit(-1) if fold is None else fold)
-
-
-def oof_uplift(weighted: DataFrame, folds: DataFrame, models: dict[tuple[int, int], BoostedTrees]) -> DataFrame:
+
+def with_uplift_scores(arms: dict[int, GBTClassificationModel], rows: DataFrame) -> DataFrame:
+    """Replace the array `features` by both arms' stay probabilities and the uplift."""
+    scored = model_input(rows)
+    for arm, column in enumerate(SCORE_COLUMNS[:2]):
+        scored = stay_probability(arms[arm], scored, column)
+    return scored.withColumn("uplift_score", F.col("p_stay_treated") - F.col("p_stay_control")).drop("features")
+
+
+def oof_uplift(weighted: DataFrame, folds: DataFrame,
+               models: dict[tuple[int, int], GBTClassificationModel]) -> DataFrame:
     """Out-of-fold stay probabilities and uplift for every labelled member."""
-    scored = (weighted.join(folds.select("member_id", "fold"), "member_id")
-              .withColumn("p", stay_probabilities(models, fold=F.col("fold"))))
-    return scored.select("member_id", "fold", F.col("p.control").alias("p_stay_control"),
-                         F.col("p.treated").alias("p_stay_treated"),
-                         (F.col("p.treated") - F.col("p.control")).alias("uplift_score"))
-
-
-def score_pair(models: dict[tuple[int, int], BoostedTrees], features: DataFrame) -> DataFrame:
-    """Both arms' stay probabilities, uplift and churn probabilities for every row."""
-    rows = feature_array(features).withColumn("p", stay_probabilities(models))
-    return (rows.withColumn("p_stay_control", F.col("p.control")).withColumn("p_stay_treated", F.col("p.treated"))
-            .drop("features", "p")
-            .withColumn("uplift_score", F.col("p_stay_treated") - F.col("p_stay_control"))
-            .withColumn("prob_churn_if_ignored", 1.0 - F.col("p_stay_control"))
-            .withColumn("prob_churn_if_treated", 1.0 - F.col("p_stay_treated")))
+    rows = weighted.select("member_id", "features").join(folds.select("member_id", "fold"), "member_id").checkpoint()
+    parts = [with_uplift_scores({arm: models[arm, fold] for arm in ARMS}, rows.where(F.col("fold") == fold))
+             for fold in range(OOF_FOLDS)]
+    return reduce(DataFrame.unionByName, parts).select("member_id", "fold", *SCORE_COLUMNS)

@@ -3,20 +3,21 @@
 The table has one row per member with a key, a treatment flag (1 if contacted),
 a label (1 if the member left; null if unknown) and feature columns of any number
 and name.  `fit` tunes both arms, scores every labelled member out of fold, picks
-the outreach fraction and stores everything as a `TrainingRun`; `score` and
-`evaluate` apply a stored run to another table.
+the outreach fraction and stores everything as a `TrainingRun`; `score`, `evaluate`
+and `report` apply a stored run to another table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainwise.models import tlearner as tl
+from retainwise.models.pair import UpliftModel
 from retainwise.models.store import TrainingRun
-from retainwise.operators import metrics, ranking
+from retainwise.operators import evaluation, metrics, ranking
 
 DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 
@@ -39,10 +40,11 @@ class Columns:
         return Columns(self.key, self.treatment, self.label, found)
 
 
-def standard(table: DataFrame, columns: Columns) -> DataFrame:
+def standard(table: DataFrame, columns: Columns, features: Column | None = None) -> DataFrame:
     """The table as (member_id, outreach, churn, features); a table without label gets null ones."""
     churn = F.col(columns.label) if columns.label in table.columns else F.lit(None)
-    features = F.array(*[F.col(c).cast("double") for c in columns.features])
+    if features is None:
+        features = F.array(*[F.col(c).cast("double") for c in columns.features])
     return table.select(F.col(columns.key).alias("member_id"), F.col(columns.treatment).alias("outreach"),
                         churn.cast("int").alias("churn"), features.alias("features"))
 
@@ -52,8 +54,8 @@ def fit(table: DataFrame, run: TrainingRun, columns: Columns = Columns(), grid:
     """Train on the labelled rows of `table` and store all results in `run`; a finished run is kept."""
     if run.finished():
         return run
-    spark = run.spark
-    labelled = standard(table, columns.of(table)).where(F.col("churn").isNotNull())
+    spark, columns = run.spark, columns.of(table)
+    labelled = standard(table, columns).where(F.col("churn").isNotNull())
     matrix = labelled.select("member_id", "features", "outreach", (1 - F.col("churn")).alias("retained"))
     matrix = tl.with_weights(matrix.checkpoint()).checkpoint()
     tuned = tl.tune_both_arms(matrix, tl.grid_candidates(grid), seed)
@@ -64,9 +66,7 @@ def fit(table: DataFrame, run: TrainingRun, columns: Columns = Columns(), grid:
 
     folds = tl.stratified_folds(matrix.select("member_id", "outreach"), ["outreach"], tl.OOF_FOLDS, seed)
     models = tl.fit_models(matrix, folds, {arm: t.best for arm, t in tuned.items()})
-    stored = [(arm, fold, m["trees"], m["base"], m["features"], m["thresholds"], m["leaves"])
-              for (arm, fold), model in models.items() for m in [model.as_row()]]
-    run.write("models", spark.createDataFrame(stored, tl.MODEL_COLUMNS))
+    run.write_model(UpliftModel(columns.features, {arm: models[arm, -1] for arm in tl.ARMS}))
     tl.oof_uplift(matrix, folds, models).write.mode("overwrite").parquet(run.path("oof_uplift"))
 
     outcome = matrix.select("member_id", "outreach", (1 - F.col("retained")).alias("churn"))
@@ -80,12 +80,12 @@ def fit(table: DataFrame, run: TrainingRun, columns: Columns = Columns(), grid:
 def score(run: TrainingRun, table: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Both stay probabilities and the uplift of every row: member_id, outreach, churn and the scores.
 
-    The features must be those that the run was trained on, in the same order.
+    The run's own features are taken from the table by name: `columns.features` is ignored,
+    further columns are too, and a feature that the table lacks counts as 0.
     """
-    scored = standard(table, columns.of(table)).withColumn("p", tl.stay_probabilities(run.models()))
-    return scored.select("member_id", "outreach", "churn", F.col("p.control").alias("p_stay_control"),
-                         F.col("p.treated").alias("p_stay_treated"),
-                         (F.col("p.treated") - F.col("p.control")).alias("uplift_score"))
+    model = run.model()
+    named = standard(table, Columns(columns.key, columns.treatment, columns.label), model.feature_array(table))
+    return tl.with_uplift_scores(model.arms, named)
 
 
 def evaluate(run: TrainingRun, table: DataFrame, columns: Columns = Columns()) -> DataFrame:
@@ -99,3 +99,8 @@ def evaluate(run: TrainingRun, table: DataFrame, columns: Columns = Columns()) -
         "test_members", "churners", auc.select("auc").scalar().alias("roc_auc"),
         F.lit(fraction).alias("outreach_fraction"),
         ranking.lift_table(ranked, [fraction]).select("lift").scalar().alias("lift"))
+
+
+def report(run: TrainingRun, table: DataFrame, columns: Columns = Columns()) -> DataFrame:
+    """The full evaluation of a run on `table`; see `evaluation.evaluation_report`."""
+    return evaluation.evaluation_report(score(run, table, columns).checkpoint())

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retainwise.functions import scores
 from retainwise.functions.time import DEFAULT_AS_OF
 from retainwise.models import tlearner as tl
 from retainwise.models import uplift
 from retainwise.models.store import TrainingRun, run_folder
-from retainwise.operators import metrics, quality, ranking
+from retainwise.operators import evaluation, metrics, quality, ranking, stability
 from retainwise.plans import feature_jobs
 from retainwise.plans.targeting_jobs import (
-    PERSUADABLE_COLUMNS, comparison_of, export_location, lift_table_of,
-    persuadables_of, sleeping_dogs_of)
+    PERSUADABLE_COLUMNS, export_location, lift_table_of, persuadables_of, sleeping_dogs_of)
 from retainwise.session import prepare
 from retainwise.sources import tables
 from retainwise.sources.export import write_ranked_csv
@@ -30,12 +30,6 @@ def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.split_members(spark, data_dir, "train").where(F.col("churn").isNotNull())
 
 
-def weighted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled train rows with features, retention label and class weight."""
-    matrix = tl.training_matrix(feature_jobs.member_features_train(spark, data_dir))
-    return tl.with_weights(matrix)
-
-
 def train(spark: SparkSession, data_dir: str, grid: dict | None = None,
           seed: int = tl.SEED) -> TrainingRun:
     """Run (or reuse) the whole training job for the tables in `data_dir`."""
@@ -57,7 +51,7 @@ def learned_scores(spark: SparkSession, data_dir: str, grid: dict | None = None)
     """Test members scored by both final models, with outreach and label."""
     run = train(spark, data_dir, grid)
     # stored once: most reports read the scores several times
-    return tl.score_pair(run.models(), _test_features(spark, data_dir)).checkpoint()
+    return scores.with_uplift(run.model().transform(_test_features(spark, data_dir))).checkpoint()
 
 
 # --- registered jobs -----------------------------------------------------------------
@@ -96,7 +90,10 @@ def tuning_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one class-weighted retention model on the control arm; its training rows scored."""
     prepare(spark)
-    rows = tl.model_input(weighted_matrix(spark, data_dir).where(F.col("outreach") == 0))
+    matrix = tl.training_matrix(feature_jobs.member_features_train(spark, data_dir))
+    # the class weights, the fit and the scores all read these rows
+    arm = matrix.where(F.col("outreach") == 0).checkpoint()
+    rows = tl.model_input(tl.with_weights(arm))
     model = tl.fit_arm(rows, tl.Candidate(**tl.DEFAULT_PARAMS), "the control arm")
     return tl.stay_probability(model, rows, "p_stay").select(
         "member_id", "outreach", "retained", "weight", "p_stay")
@@ -118,15 +115,21 @@ def learned_outreach_fraction(spark: SparkSession, data_dir: str, grid: dict | N
     return train(spark, data_dir, grid).table("cutoff")
 
 
+def cutoff_stability(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """How far the chosen fraction would move with another draw of members, over 200 resamples."""
+    run = train(spark, data_dir, grid)
+    scored = run.table("oof_uplift").join(labelled_train(spark, data_dir).select("member_id", "outreach", "churn"),
+                                          "member_id")
+    return stability.cutoff_stability(scored, run.table("cutoff").first()["fraction"])
+
+
 def final_model_pair(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """The refitted control and treated models with the chosen fraction."""
     run = train(spark, data_dir, grid)
     params = run.table("tuned_params")
     cutoff = run.table("cutoff")
-    rows = []
-    for (arm, _), model in run.models().items():
-        splits = int((model.thresholds < float("inf")).sum())
-        rows.append((tl.ARMS[arm], len(model.leaves), 2 * splits + len(model.leaves), run.path("models")))
+    rows = [(tl.ARMS[arm], model.getNumTrees, model.totalNumNodes, f"{run.model_path()}/{tl.ARMS[arm]}")
+            for arm, model in run.model().arms.items()]
     models = spark.createDataFrame(rows, "arm string, trees int, nodes int, model_path string")
     return (params.join(models, "arm")
             .select("arm", "max_depth", "step_size", "n_trees", "regularization", "trees",
@@ -189,6 +192,12 @@ def uplift_by_priority_cohort(spark: SparkSession, data_dir: str,
     return quality.uplift_by_cohort(scored, tables.claims(spark, data_dir))
 
 
+def auc_gain_significance(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    """Whether the trained pair ranks labelled test members better than the baseline by more than chance."""
+    pred = metrics.factual_prediction(learned_scores(spark, data_dir, grid)).checkpoint()
+    return evaluation.auc_gain(pred, evaluation.baseline_prediction(pred))
+
+
 def outreach_list_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Train, score test members, cut at the learned fraction, write the list as CSV."""
     run = train(spark, data_dir, grid)
@@ -217,28 +226,8 @@ def uplift_training_run(spark: SparkSession, data_dir: str, grid: dict | None =
 
 
 def holdout_evaluation_job(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Evaluate the pair on test members: metrics beside the baseline, lift and extremes.
-
-    One long table: section, name, and up to three values.
-    """
-    scored = _learned_scored(spark, data_dir, grid)
-    pred = metrics.factual_prediction(scored.withColumnRenamed("actual_churn", "churn"))
-    comparison = comparison_of(pred).select(
-        F.lit("metrics").alias("section"), F.col("metric").alias("name"),
-        F.col("model").alias("value"), F.col("baseline").alias("baseline"),
-        F.col("difference").alias("difference"))
-    lift = lift_table_of(scored).select(
-        F.lit("lift_by_fraction").alias("section"), F.format_number("fraction", 2).alias("name"),
-        F.col("lift").alias("value"), F.col("control_churn_rate").alias("baseline"),
-        F.col("treated_churn_rate").alias("difference"))
-    extremes = (persuadables_of(scored).select(F.lit("persuadables").alias("section"), "*")
-                .unionByName(sleeping_dogs_of(scored)
-                             .select(F.lit("sleeping_dogs").alias("section"), "*"))
-                .select("section", F.col("member_id").cast("string").alias("name"),
-                        F.col("uplift_score").alias("value"),
-                        F.col("prob_churn_if_ignored").alias("baseline"),
-                        F.col("prob_churn_if_treated").alias("difference")))
-    return comparison.unionByName(lift).unionByName(extremes)
+    """Evaluate the pair on test members: metrics beside the baseline, classes, lift and extremes."""
+    return evaluation.evaluation_report(learned_scores(spark, data_dir, grid))
 
 
 # ---------------------------------------------------------------------------

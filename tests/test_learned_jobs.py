@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retainwise.operators import evaluation
 from retainwise.plans import stream_jobs as sj
 from retainwise.plans import targeting_jobs as tj
 from retainwise.plans import training_jobs as trj
@@ -67,7 +69,7 @@ def test_outreach_list_job(spark, data_dir, run):
 
 def test_holdout_report_and_training_summary(spark, data_dir, run):
     report = trj.holdout_evaluation_job(spark, data_dir, SMALL_GRID).toPandas()
-    assert set(report.section) == {"metrics", "lift_by_fraction", "persuadables", "sleeping_dogs"}
+    assert set(report.section) == {"metrics", "classes", "lift_by_fraction", "persuadables", "sleeping_dogs"}
     assert "roc_auc" in set(report.name)
     summary = trj.uplift_training_run(spark, data_dir, SMALL_GRID).collect()
     assert len(summary) == 2 and summary[0].oof_members > 0
@@ -152,3 +154,29 @@ def test_uplift_by_cohort_matches_brute_force(spark, data_dir, run):
         assert (g.treated_n, g.control_n) == (len(t), len(c))
         if len(t) and len(c):
             assert g.observed_lift == pytest.approx(c.churn.mean() - t.churn.mean())
+
+
+def test_auc_gain_matches_all_pairs(spark, data_dir, run):
+    scored = trj.learned_scores(spark, data_dir, SMALL_GRID).where("churn is not null").toPandas()
+    model = 1 - scored.p_stay_control.where(scored.outreach == 0, scored.p_stay_treated).to_numpy()
+    baseline = (scored.member_id * 29 % 61).to_numpy() / 61
+    churned = scored.churn.to_numpy() == 1
+
+    def pairs(score):
+        right = np.sign(score[churned][:, None] - score[~churned][None, :]) / 2 + 0.5
+        return right.mean(axis=1), right.mean(axis=0)
+    (up, across), (other_up, other_across) = pairs(model), pairs(baseline)
+    error = math.sqrt((up - other_up).var(ddof=1) / churned.sum() + (across - other_across).var(ddof=1) / (~churned).sum())
+    got = trj.auc_gain_significance(spark, data_dir, SMALL_GRID).first()
+    assert (got.positives, got.negatives) == (churned.sum(), (~churned).sum())
+    assert (got.model_auc, got.baseline_auc) == pytest.approx((up.mean(), other_up.mean()))
+    assert got.std_error == pytest.approx(error) and got.gain == pytest.approx(up.mean() - other_up.mean())
+    assert got.high - got.low == pytest.approx(3.92 * error) and 0 <= got.p_value <= 1
+
+
+def test_auc_gain_without_enough_members_of_a_class(spark):
+    rows = spark.createDataFrame([(1, 1, 0.5), (2, 0, 0.5), (3, 0, 0.1)], "member_id bigint, churn int, prob_churn double")
+    few = evaluation.auc_gain(rows, rows).first()
+    assert (few.model_auc, few.gain, few.std_error, few.p_value) == (0.75, 0.0, None, None)
+    none = evaluation.auc_gain(rows.where("churn = 0"), rows.where("churn = 0")).first()
+    assert (none.positives, none.negatives, none.model_auc, none.gain) == (0, 2, None, None)

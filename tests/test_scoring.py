@@ -5,7 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from retainwise.models import tlearner as tl
 from retainwise.models import uplift
+from retainwise.models.pair import UpliftModel
 from retainwise.models.store import TrainingRun
 from retainwise.plans import scoring_jobs as sj
 from retainwise.plans import training_jobs as trj
@@ -31,6 +33,22 @@ def test_trains_on_an_extra_feature_under_other_names(spark):
     assert scored.where("churn is not null").count() == 0
     moods = scored.join(people.select(F.col("person").alias("member_id"), "mood"), "member_id")
     assert moods.select(F.corr("uplift_score", "mood")).first()[0] > 0.7
+
+    # features are found by name: order and further columns don't matter, and a missing one counts as 0
+    new = people.where("person >= 4000")
+    want = {r.member_id: r.uplift_score for r in scored.collect()}
+    mixed = new.select("mood", F.lit(9).alias("extra"), "noise", "gone", "called", "person")
+    assert {r.member_id: r.uplift_score for r in uplift.score(run, mixed, columns).collect()} == want
+    without, zero = (uplift.score(run, t, columns).orderBy("member_id").collect()
+                     for t in (new.drop("noise"), new.withColumn("noise", F.lit(0))))
+    assert without == zero
+    saved = UpliftModel.load(run.model_path())
+    again = saved.transform(new.withColumn("prediction", F.lit("own")))
+    assert saved.features == ["noise", "mood"] and again.columns == [*new.columns, "prediction", *tl.SCORE_COLUMNS]
+    assert {r.person: r.uplift_score for r in again.collect()} == want
+    whole = uplift.report(run, new, columns).groupBy("section").count().collect()
+    assert {r.section: r["count"] for r in whole}["classes"] == 5 and len(whole) == 5
+
     report = uplift.evaluate(run, people.where("person >= 4000"), columns).first()
     assert report.test_members == 2000 and report.roc_auc > 0.55 and report.lift > 0
 

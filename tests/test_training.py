@@ -88,8 +88,8 @@ def test_planted_effect_is_learned(spark):
     cand = tl.Candidate(2, 0.1, 30, 1.0)
     models = tl.fit_models(weighted, folds, {0: cand, 1: cand})
     test = data.where(F.col("member_id") > n).select("x", feats.alias("features"))
-    scored = test.withColumn("p", tl.stay_probabilities(models))
-    corr = scored.select(F.corr(F.col("p.treated") - F.col("p.control"), F.col("x"))).first()[0]
+    scored = tl.with_uplift_scores({arm: models[arm, -1] for arm in (0, 1)}, test)
+    corr = scored.select(F.corr("uplift_score", "x")).first()[0]
     assert corr > 0.8
 
 
