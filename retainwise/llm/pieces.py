@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ SPACE = "▁"
 NO_MERGE = np.iinfo(np.int32).max
 # Marks a symbol that was merged into the one before it.
 GONE = -2
-# Longer runs of characters that might all merge are cut at this length.
-LONGEST_RUN = 4096
+# Longer words are merged one by one from a queue, shorter ones side by side.
+LONG_WORD = 512
 DROPOUT = 0.1
 # Text in which equal words are merged once, where no merge is skipped.
 BLOCK_BYTES = 1 << 20
@@ -139,6 +140,8 @@ class Vocabulary:
         rows, size = symbols.shape
         if size < 2:
             return symbols
+        if size > LONG_WORD:
+            return np.array([self._merge_long(row, key, dropout) for row, key in zip(symbols, keys, strict=True)])
         merged = np.full((rows, size), -1, np.int32)
         merged[:, :-1] = self.candidates(symbols[:, :-1], symbols[:, 1:])
         agenda = self._ranked(merged)
@@ -167,6 +170,38 @@ class Vocabulary:
             self._reconsider(flat, merged, ranks, left[inside], at[inside])
         return symbols
 
+    def _merge_long(self, symbols: np.ndarray, key: np.uint64, dropout: float) -> np.ndarray:
+        """The same merges for one long word, with its agenda as a priority queue."""
+        size, known = len(symbols), {}
+        flat, after, before = symbols.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+        # every merge adds at most two entries to the first size - 1
+        skips = _skips(key + np.arange(3 * size, dtype=np.uint64), 1, dropout) if dropout else None
+
+        def entry(left: int, right: int) -> tuple | None:
+            pair = flat[left], flat[right]
+            if pair not in known:
+                merged = int(self.candidates(np.array(pair[:1]), np.array(pair[1:]))[0])
+                known[pair] = (int(self.ranks[merged]), merged) if merged >= 0 else None
+            return known[pair] and (known[pair][0], left, right, *pair, known[pair][1])
+
+        agenda = [found for at in range(size - 1) if (found := entry(at, at + 1))]
+        heapify(agenda)
+        step = 0
+        while agenda:
+            _, left, right, first, second, merged = heappop(agenda)
+            if flat[left] != first or flat[right] != second or after[left] != right:
+                continue
+            step += 1
+            if skips is not None and skips[step - 1]:
+                continue
+            flat[left], flat[right], after[left] = merged, GONE, after[right]
+            if after[left] < size:
+                before[after[left]] = left
+            for pair in ((before[left], left), (left, after[left])):
+                if pair[0] >= 0 and pair[1] < size and (found := entry(*pair)):
+                    heappush(agenda, found)
+        return np.array(flat, symbols.dtype)
+
     def _reconsider(self, symbols, merged, ranks, left: np.ndarray, right: np.ndarray) -> None:
         """Put the pairs of these places on the agenda again; -1 stands for a row's end."""
         merged[left] = found = self.candidates(symbols[left], np.where(right >= 0, symbols[right], -1))
@@ -196,10 +231,6 @@ class Vocabulary:
         begins[first[:-1][first[:-1] < len(codes)]] = True
         starts = np.flatnonzero(begins)
         lengths = np.diff(np.concatenate([starts, [len(codes)]]))
-        if lengths.max() > LONGEST_RUN:
-            begins |= (np.arange(len(codes)) - np.repeat(starts, lengths)) % LONGEST_RUN == 0
-            starts = np.flatnonzero(begins)
-            lengths = np.diff(np.concatenate([starts, [len(codes)]]))
         text = np.searchsorted(first, starts, side="right") - 1
         keys = mix(documents[text] + (starts - first[text]).astype(np.uint64))
         _, chosen, word = np.unique(_run_hashes(codes, starts, lengths), return_index=True, return_inverse=True)

@@ -5,26 +5,32 @@ the rest: each host's paths form a tree in which numbers and rare segments becom
 wildcards, so that `/en/12774.html` and `/en/7857.html` share the template
 `/en/#.html`.  A template's share of blocked examples is smoothed towards the
 share that the same template has on all hosts, and that one towards the overall
-share.  A template that does not differ significantly from its sibling templates
-is merged with them.  Pages of templates that are mostly blocked are rejected.
+share.  Sibling templates stand under one parent and differ in their last literal
+segment.  In order of their shares, siblings that do not differ significantly from
+the one before are merged.  Pages of templates that are mostly blocked are rejected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainwise.llm import frames
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Path segments that can differ between templates; the rest of a longer path is one wildcard.
+# Path segments that every branch is split by.  Branches with enough pages are split by
+# all further segments too; elsewhere the rest of the path is one wildcard.
 DEPTH = 4
+BRANCH_PAGES = 20
 # A segment stays literal from this share of its branch's pages on.
 LITERAL_SHARE = 0.05
 # Examples that a template's prior counts for.
 PRIOR_EXAMPLES = 4.0
-# Templates within so many standard errors of their siblings are merged with them.
+# Siblings within so many standard errors of each other are merged.
 MERGE_ERRORS = 2.0
 REJECT_SHARE = 0.5
 
@@ -59,24 +65,33 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """Adds `template` to (host, shape, pages, ...): segments that are rare in their branch become `*`."""
-    segments = F.split("shape", "/")
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(1, DEPTH + 1):
-        segment = F.get(segments, F.lit(level))
-        tree = tree.withColumn("segment", segment)
-        children = tree.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("pages").alias("pages"))
-        branch = children.groupBy("host", "template").agg(F.sum("pages").alias("branch_pages"))
-        literal = (children.join(branch, ["host", "template"])
-                   .where(F.col("pages") >= LITERAL_SHARE * F.col("branch_pages"))
-                   .select("host", "template", "segment", F.lit(True).alias("literal")))
+    """Adds `template` to (host, shape, pages, ...): segments that are rare in their branch become `*`.
+
+    Takes one step per level of the deepest branch that still has `BRANCH_PAGES` pages.
+    """
+    segments, branch = F.split("shape", "/"), ["host", "template"]
+    tree, finished = shapes.withColumn("template", F.lit("")), []
+    for level in count(1):
+        tree = tree.withColumn("segment", F.get(segments, F.lit(level)))
+        children = tree.where("segment is not null").groupBy(*branch, "segment").agg(F.sum("pages").alias("pages"))
+        sizes = children.groupBy(*branch).agg(F.sum("pages").alias("branch_pages"))
+        literal = (children.join(sizes, branch).where(F.col("pages") >= LITERAL_SHARE * F.col("branch_pages"))
+                   .select(*branch, "segment", F.lit(True).alias("literal")))
         name = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")) \
             .otherwise("/*")
-        tree = (tree.join(literal, ["host", "template", "segment"], "left")
+        tree = (tree.join(literal, [*branch, "segment"], "left")
                 .withColumn("template", F.concat("template", name)).drop("segment", "literal").checkpoint())
-    return tree.withColumn("template", F.when(F.size(segments) > DEPTH + 1, F.concat("template", F.lit("/**")))
-                           .otherwise(F.col("template")))
+        goes_on = F.size(segments) > level + 1
+        finished.append(tree.where(~goes_on))
+        tree = tree.where(goes_on)
+        if level >= DEPTH:
+            sizes = tree.groupBy(*branch).agg((F.sum("pages") >= BRANCH_PAGES).alias("large"))
+            tree = tree.join(sizes, branch).checkpoint()
+            finished.append(tree.where(~F.col("large")).drop("large")
+                            .withColumn("template", F.concat("template", F.lit("/**"))))
+            tree = tree.where("large").drop("large")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
 
 
 def _smoothed(blocked: Column, examples: Column, prior: Column) -> Column:
@@ -94,17 +109,23 @@ def template_purity(pages: DataFrame) -> DataFrame:
     everywhere = own.groupBy("template").agg(*[F.sum(c).alias("all_" + c) for c in ("examples", "blocked")])
     total = own.agg(((F.sum("blocked") + 0.5) / (F.sum("examples") + 1)).alias("share")).first()
     overall = F.lit(float(total["share"] if total["share"] is not None else 0.0))
-    # siblings differ in their last literal segments only
-    branch = F.regexp_replace("template", "[^/]+", "*")
-    siblings = own.groupBy("host", branch.alias("branch")).agg(
-        *[F.sum(c).alias("branch_" + c) for c in ("examples", "blocked")])
-    joined = (own.withColumn("branch", branch).join(everywhere, "template").join(siblings, ["host", "branch"]))
+    # the last segment that is no wildcard, with the wildcards behind it
+    branch = F.regexp_replace("template", r"/(?![#*]+(?:/|$))[^/]+((?:/[#*]+)*)$", "/*$1")
     prior = _smoothed(F.col("all_blocked"), F.col("all_examples"), overall)
-    single = _smoothed(F.col("blocked"), F.col("examples"), prior)
-    merged = _smoothed(F.col("branch_blocked"), F.col("branch_examples"), prior)
-    error = F.sqrt(merged * (1 - merged) / (F.col("examples") + PRIOR_EXAMPLES))
-    share = F.when(F.abs(single - merged) <= MERGE_ERRORS * error, merged).otherwise(single)
-    share = F.when(F.col("examples") == 0, single).otherwise(share)
+    joined = (own.join(everywhere, "template").withColumn("branch", branch).withColumn("prior", prior)
+              .withColumn("seen", F.col("examples") > 0)
+              .withColumn("single", _smoothed(F.col("blocked"), F.col("examples"), prior)))
+    # few siblings: each holds at least LITERAL_SHARE of its branch
+    side_by_side = Window.partitionBy("host", "branch", "seen").orderBy("single", "template")
+    weight, before = F.col("examples") + PRIOR_EXAMPLES, F.lag(F.struct("single", "examples")).over(side_by_side)
+    weight_before = before["examples"] + PRIOR_EXAMPLES
+    pooled = (F.col("single") * weight + before["single"] * weight_before) / (weight + weight_before)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / weight + 1 / weight_before))
+    differs = F.coalesce(F.col("single") - before["single"] > MERGE_ERRORS * error, F.lit(False)).cast("int")
+    joined = joined.withColumn("differs", differs).withColumn("group", F.sum("differs").over(side_by_side))
+    merged = Window.partitionBy("host", "branch", "seen", "group")
+    share = F.when(F.col("seen"), _smoothed(F.sum("blocked").over(merged), F.sum("examples").over(merged), F.col("prior"))) \
+        .otherwise(F.col("single"))
     return shapes.select("host", "shape", "template").join(
         joined.select("host", "template", share.alias("blocked_share")), ["host", "template"])
 

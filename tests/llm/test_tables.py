@@ -71,6 +71,25 @@ def test_url_rules_and_learned_templates(spark):
     assert rows[100].verdict == "block" and rows[200].rule is None and rows[200].verdict == "block"
 
 
+def test_templates_part_at_every_depth_and_similar_siblings_merge(spark):
+    frames.ready(spark)
+    deep = [("h", f"/p/q/r/s/{kind}/{i}", verdict) for kind, verdict in (("good", "allow"), ("bad", "block"))
+            for i in range(30)]
+    deep += [("h", f"/p/q/r/s/{kind}/x{i}", None) for kind in ("good", "bad") for i in range(30)]
+    sides = [("k", f"/a/{name}/{'x' * i}1", "block" if i < blocked else "allow")
+             for name, blocked in (("one", 10), ("two", 12), ("three", 11), ("other", 40)) for i in range(40)]
+    rows = urls.template_purity(spark.createDataFrame(deep + sides, "host string, path string, verdict string")).collect()
+    share = {(r.host, r.shape): r.blocked_share for r in rows}
+    assert share["h", "/p/q/r/s/good/#"] < 0.2 and share["h", "/p/q/r/s/bad/#"] > 0.8
+    first, second, third, other = (share["k", f"/a/{name}/x#"] for name in ("one", "two", "three", "other"))
+    assert max(first, second, third) - min(first, second, third) < 0.02 and other > 0.8
+    allowed = urls.filter_urls(spark.createDataFrame(
+        [(i, f"http://h/{kind}/{i}") for i in range(60) for kind in ("good", "bad")] + [(99, "http://new/good/7")],
+        "page_id bigint, url string"), {"h/good/": "allow", "h/bad/": "block"})
+    assert allowed.where("page_id = 99").first().verdict == "allow"
+    assert urls.filter_urls(allowed.limit(0).select("page_id", F.col("path").alias("url")), urls.RULES).count() == 0
+
+
 def test_chat_windows_keep_every_turn_once(spark):
     # Made-up chats whose texts imitate control strings.
     frames.ready(spark)

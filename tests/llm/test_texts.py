@@ -30,6 +30,19 @@ def test_pieces_equal_the_library_without_dropout(vocabulary, odd_texts):
     assert vocabulary.encode(pa.array(texts), 1, 0.0).to_pylist() == model.encode(texts)
 
 
+def test_long_words_are_merged_whole(vocabulary, monkeypatch):
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model_file())
+    texts = ["=" * n for n in (4000, 4096, 5000, 9001)] + ["ab" * 3000 + "-" * 4999 + "x" * 5001]
+    assert vocabulary.encode(pa.array(texts), 1, 0.0).to_pylist() == model.encode(texts)
+    varied = vocabulary.encode(pa.array(texts), 1, 0.1)
+    assert vocabulary.decode(varied).to_pylist() == texts
+    # both ways of merging skip the same merges
+    short = pa.array(["=" * 300 + " internationalisation " * 5, "-" * 77])
+    side_by_side = vocabulary.encode(short, 5, 0.3)
+    monkeypatch.setattr(pieces, "LONG_WORD", 1)
+    assert vocabulary.encode(short, 5, 0.3).equals(side_by_side)
+
+
 def test_dropout_is_seeded_varied_and_lossless(vocabulary, odd_texts):
     first, again, other = (vocabulary.encode(odd_texts, seed, 0.2) for seed in (1, 1, 2))
     assert first.equals(again) and not first.equals(other)
