@@ -115,3 +115,19 @@ def test_long_fit_starts_with_the_trees_of_a_short_one():
     rows[::7, 1] = np.nan
     long, short = (fit_trees(rows, labels, np.ones(300), 3, 0.1, n, 1.0) for n in (30, 10))
     assert np.allclose(long.margins(rows, [10, 30])[:, 0], short.margins(rows))
+
+
+def test_fits_of_few_rows_cut_their_lineage_too(spark):
+    rows = spark.range(40).select(F.array(F.col("id").cast("double")).alias("features"), F.lit(1.0).alias("weight"),
+                                  (F.col("id") % 2).cast("int").alias("retained"))
+    model = tl.fit_arm(tl.model_input(rows), tl.Candidate(2, 0.1, 3, 1.0), "the test arm")
+    assert model.getOrDefault("checkpointInterval") == 10
+
+
+def test_training_rows_are_not_tied_to_the_executors_that_cache_them(spark):
+    stored, count = tl.sized(spark.range(40))
+    assert count == 40 and stored.count() == 40 and not stored.is_cached
+
+
+def test_large_fits_share_the_cluster_within_bounds():
+    assert [tl.concurrent_fits(n) for n in (0, 1_000_000, 5_000_000, 1_000_000_000)] == [12, 12, 5, 2]
