@@ -180,3 +180,17 @@ def test_compacted_feature_stream_equals_batch(spark, small_dir):
     got = stream.table().toPandas()
     want = _batch_features(spark, small_dir).toPandas()
     assert normalise(got) == normalise(want)
+
+
+def test_each_batch_is_computed_once(spark, tmp_path):
+    computed, seen = spark.sparkContext.accumulator(0), []
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    batch = spark.range(20).select(F.udf(counted, "bigint")("id").alias("member_id"))
+    write = activity.batch_folder_writer(str(tmp_path), lambda rows, _: seen.extend(
+        [rows.select("member_id").distinct().count(), rows.join(rows.distinct(), "member_id").count()]))
+    write(batch, 3)
+    assert seen == [20, 20] and computed.value == 20
